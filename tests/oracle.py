@@ -22,8 +22,12 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -44,6 +48,11 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
