@@ -26,12 +26,16 @@ def has_allowed_extension(filename, extensions=UPLOAD_EXTENSIONS) -> Column:
     return (F.instr(name, ".") > 0) & ext.isin(*extensions)
 
 
-def upload_outcome(filename, content, extensions=UPLOAD_EXTENSIONS) -> Column:
-    """Admission outcome of one uploaded file, tested in the web form's order."""
-    name, data = _col(filename), _col(content)
+def upload_outcome(filename, content=None, extensions=UPLOAD_EXTENSIONS, size=None) -> Column:
+    """Admission outcome of one uploaded file, tested in the web form's order.
+
+    The emptiness test uses ``size`` (bytes) when given, else the length of ``content``.
+    """
+    name = _col(filename)
+    n_bytes = _col(size) if size is not None else F.length(_col(content))
     return (F.when(name.isNull() | (name == F.lit("")), F.lit("ignored"))
             .when(~has_allowed_extension(name, extensions), F.lit("bad_type"))
-            .when(F.coalesce(F.length(data), F.lit(0)) == 0, F.lit("empty"))
+            .when(F.coalesce(n_bytes, F.lit(0)) == 0, F.lit("empty"))
             .otherwise(F.lit("accepted")))
 
 

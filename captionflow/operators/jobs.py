@@ -7,7 +7,7 @@ order.  Results are recorded per item, and the first recorded result wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import result_state, safe_filename, upload_outcome
@@ -18,15 +18,21 @@ MAX_REQUEST_BYTES = 100 * 1024 * 1024
 ITEM_KEY = ("job_id", "ordinal")
 
 
+def file_size(files: DataFrame) -> Column:
+    """Bytes of each file: the ``n_bytes`` column when present, else the content length."""
+    if "n_bytes" in files.columns:
+        return F.col("n_bytes")
+    return F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
+
+
 def upload_scan(files: DataFrame) -> DataFrame:
     """Uploaded files in the upload schema with their sizes: ``job_id, position, filename, n_bytes, received_at``."""
-    return files.select("job_id", "position", "filename",
-                        F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("n_bytes"), "received_at")
+    return files.select("job_id", "position", "filename", file_size(files).alias("n_bytes"), "received_at")
 
 
 def admit_uploads(files: DataFrame) -> DataFrame:
     """Add ``outcome``: accepted, bad_type, empty or ignored, tested in that order on the raw name."""
-    return files.withColumn("outcome", upload_outcome("filename", "content"))
+    return files.withColumn("outcome", upload_outcome("filename", size=file_size(files)))
 
 
 def admit_jobs(files: DataFrame, max_bytes: int = MAX_REQUEST_BYTES) -> DataFrame:
@@ -38,7 +44,7 @@ def admit_jobs(files: DataFrame, max_bytes: int = MAX_REQUEST_BYTES) -> DataFram
     judged = admit_uploads(files)
     per_job = judged.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.coalesce(F.sum(F.length("content")), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.coalesce(F.sum(file_size(files)), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count_if(F.col("outcome") == "accepted").alias("n_accepted"),
         F.min(F.struct("position", "filename")).alias("_first"),
     )

@@ -271,3 +271,26 @@ def unfinished_lines(manifest: DataFrame, run_log: DataFrame, block_bits: int =
         "run_id", F.explode(F.array_except(F.sequence(lo, hi), F.coalesce("_done", F.array().cast("array<bigint>"))))
         .alias("ord"))
     return todo.join(manifest.select("ord", "url"), "ord").select("run_id", "ord", "url")
+
+
+def merge_task_versions(versions: DataFrame) -> DataFrame:
+    """Reduce logged versions of task rows (as produced by :func:`tasks`) to one row per task.
+
+    The representative row is a ``min`` and the time bounds are ``min``/``max``,
+    so merging versions in any order, or the same version twice, gives the
+    same task table as :func:`tasks` over all the rows at once.
+    """
+    rep = F.struct(
+        F.col("finished_at").isNull().alias("_f_null"), F.col("finished_at"),
+        F.col("result").isNull().alias("_r_null"), F.col("result"),
+        F.col("submitted_at"), F.col("worker").isNull().alias("_w_null"), F.col("worker"), F.col("url"),
+    )
+    agg = versions.groupBy(*TASK_KEY).agg(
+        F.min(rep).alias("_rep"),
+        F.min("first_submitted_at").alias("first_submitted_at"),
+        F.max("last_finished_at").alias("last_finished_at"),
+        F.max("last_submitted_at").alias("last_submitted_at"),
+        F.max("n_rows").alias("n_rows"),
+    )
+    return agg.select(*TASK_KEY, "_rep.url", "_rep.result", "_rep.submitted_at", "_rep.finished_at",
+                      "_rep.worker", "first_submitted_at", "last_finished_at", "last_submitted_at", "n_rows")
