@@ -14,6 +14,7 @@ task and ``model_factory`` the captioning model of a Python worker.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -116,14 +117,28 @@ def run_captioning(spark: SparkSession, manifest: DataFrame, cache_path: str, ru
     Results go to ``run_dir/results`` (one row per line, with ``run_id``,
     submission and finish times), the CSV to ``run_dir/captions``, the summary
     to ``run_dir/summary``.  Returns the stored results.
+
+    Calling it again on the same ``run_dir`` resumes the run: results already
+    written stay, only lines without a result are captioned and appended, and
+    a finished run queues and writes nothing.
     """
     run_dir = run_dir.rstrip("/")
-    started = F.current_timestamp()
-    results = caption_urls(spark, manifest.select("ord", "url"), cache_path, f"{run_dir}/work",
-                           transport_factory, model_factory, key=key, partitions=partitions)
-    (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code", "error_detail",
-                    started.alias("submitted_at"), F.current_timestamp().alias("finished_at"), "hit")
-     .write.mode("overwrite").parquet(f"{run_dir}/results"))
+    lines = manifest.select("ord", "url")
+    try:
+        done = spark.read.parquet(f"{run_dir}/results").select("ord")
+    except Exception:  # a new run
+        done = None
+    if done is not None:
+        lines = lines.join(done, "ord", "left_anti")
+    if done is None or not lines.isEmpty():
+        started = F.current_timestamp()
+        attempt = f"{run_dir}/work/{uuid.uuid4().hex[:8]}"
+        results = caption_urls(spark, lines, cache_path, attempt, transport_factory, model_factory, key=key,
+                               partitions=partitions)
+        (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code",
+                        "error_detail", started.alias("submitted_at"), F.current_timestamp().alias("finished_at"),
+                        "hit")
+         .write.mode("append").parquet(f"{run_dir}/results"))
     stored = spark.read.parquet(f"{run_dir}/results")
     csv_rows = (stored.filter(F.col("image_id").isNotNull())
                 .select("run_id", "ord", F.col("image_id").alias("ImageID"), F.col("result").alias("Caption"),

@@ -169,3 +169,30 @@ SELECT ids.job_id, a.job_id IS NOT NULL AS found, coalesce(i.n, 0)::BIGINT AS n_
        coalesce(r.n, 0)::BIGINT AS n_results
 FROM ids LEFT JOIN a USING (job_id) LEFT JOIN i USING (job_id) LEFT JOIN r USING (job_id)
 """
+
+
+def write_registration(spark: SparkSession, files: DataFrame, out_dir: str) -> None:
+    """Write the item table (``out_dir/items``, keyed by job_id, ordinal) and each admitted
+    request with its item count (``out_dir/jobs``)."""
+    out_dir = out_dir.rstrip("/")
+    ops.register_items(files).write.mode("overwrite").parquet(f"{out_dir}/items")
+    items = spark.read.parquet(f"{out_dir}/items")
+    counts = items.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_items"))
+    ops.admit_jobs(files).filter("admitted").join(counts, "job_id").write.mode("overwrite").parquet(f"{out_dir}/jobs")
+
+
+def merge_results_into(spark: SparkSession, items: DataFrame, results: DataFrame, table_dir: str) -> str:
+    """Merge a batch of recorded results into the item table kept as snapshots under ``table_dir``.
+
+    Per (job_id, ordinal) the earliest-timed result wins, so a recorded
+    result is never replaced by a later one, and applying a batch twice or in
+    any order gives the same table.  Returns the new snapshot's path.
+    """
+    from ..sinks.tables import merge_snapshot
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        firsts = ops.first_results(rows.filter(F.col("finished_at").isNotNull()).select(
+            "job_id", "ordinal", "result", "finished_at")).drop("n_result_rows")
+        return ops.merge_results(items, firsts)
+
+    return merge_snapshot(spark, table_dir, results.select("job_id", "ordinal", "result", "finished_at"), reduce)

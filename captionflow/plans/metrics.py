@@ -243,3 +243,8 @@ def cpu_vs_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("successes")))
     return (per_minute.join(done, ["host", "minute"], "left")
             .select("host", "minute", "cpu_pct", F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes")))
+
+
+def write_utilisation_report(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the per-node, per-step CPU and RAM report as a Parquet table."""
+    utilisation_report(spark, base_dir).write.mode("overwrite").parquet(out_path)

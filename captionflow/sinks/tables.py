@@ -24,3 +24,41 @@ def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).parquet(path)
+
+
+def _versions(spark, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_latest(spark, path: str):
+    """The newest complete snapshot of a table kept as ``path/v=<n>``; None if there is none."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
+
+
+def merge_snapshot(spark, path: str, new_rows, reduce) -> str:
+    """Merge ``new_rows`` into the table at ``path`` and write the result as a new snapshot.
+
+    ``reduce`` turns the union of the current snapshot and the new rows into
+    the merged table; with a reduction that is a min or max per key, merging
+    is idempotent and independent of batch order.  Readers use
+    :func:`read_latest`; a failed merge leaves no marked snapshot behind, so
+    the previous one stays current.
+    """
+    versions = _versions(spark, path)
+    current = spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
+    combined = new_rows if current is None else current.unionByName(new_rows, allowMissingColumns=True)
+    target = f"{path}/v={(versions[-1] + 1) if versions else 0}"
+    reduce(combined).write.mode("overwrite").parquet(target)
+    return target
