@@ -183,6 +183,19 @@ def near_duplicate_urls(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(F.col("n_variants") >= 2))
 
 
+NEAR_DUPLICATE_URLS_SQL = f"""
+WITH r AS (SELECT url, count(*) AS n FROM image_meta WHERE url IS NOT NULL AND {strip_sql('url')} <> '' GROUP BY url),
+f AS (SELECT *, {strip_sql('url')} AS s, strpos({strip_sql('url')}, '://') AS p FROM r),
+g AS (SELECT n, CASE WHEN p = 0 THEN s
+        ELSE lower(substr(s, 1, p - 1)) || '://'
+          || CASE WHEN strpos(substr(s, p + 3), '/') > 0
+                  THEN lower(substr(substr(s, p + 3), 1, strpos(substr(s, p + 3), '/') - 1))
+                    || substr(substr(s, p + 3), strpos(substr(s, p + 3), '/'))
+                  ELSE lower(substr(s, p + 3)) END END AS form FROM f)
+SELECT form, count(*) AS n_variants, sum(n)::BIGINT AS n_rows FROM g GROUP BY form HAVING count(*) >= 2
+"""
+
+
 def approx_distinct_urls(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-blank raw URLs per shard and overall (shard NULL)."""
     rows = _meta(spark, base_dir).select("shard", "url").filter(is_not_blank("url"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import metrics as ops
 from ..operators import runs as run_ops
 from ..session import table_path
+from .sql import TASKS_SQL
 
 # The idle-CPU selection: metric, label and look-back from the latest sample.
 SELECT_METRIC = ops.CPU_METRIC
@@ -248,3 +249,15 @@ def cpu_vs_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_utilisation_report(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the per-node, per-step CPU and RAM report as a Parquet table."""
     utilisation_report(spark, base_dir).write.mode("overwrite").parquet(out_path)
+
+
+CPU_VS_THROUGHPUT_SQL = f"""
+WITH c AS (SELECT regexp_extract(instance, '^(.*):[^:]*$', 1) AS h0, instance, date_trunc('minute', step) AS minute,
+                  cpu_pct FROM ({CPU_USAGE_SQL})),
+m AS (SELECT CASE WHEN contains(instance, ':') THEN h0 ELSE instance END AS host, minute, avg(cpu_pct) AS cpu_pct
+      FROM c GROUP BY ALL),
+t AS (SELECT worker AS host, date_trunc('minute', finished_at) AS minute, count(*) AS n FROM ({TASKS_SQL})
+      WHERE finished_at IS NOT NULL AND result IS NOT NULL AND result <> 'URL Unavailable'
+        AND NOT contains(result, 'ERROR') AND worker IS NOT NULL GROUP BY ALL)
+SELECT m.host, m.minute, m.cpu_pct, coalesce(t.n, 0)::BIGINT AS successes FROM m LEFT JOIN t USING (host, minute)
+"""
