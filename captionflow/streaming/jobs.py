@@ -66,13 +66,15 @@ class UploadStream:
     """Uploaded files arriving as a stream; requests are registered once whole.
 
     Files are logged per micro-batch without their bytes (name, size, time).
-    A request counts as whole when no file of it arrived for ``settle_s``
-    seconds of upload time before the newest file seen, or when the stream
-    has ended (:meth:`finish`).  Admission always looks at all files of the
-    request, so one that grows past the size limit is never admitted.
+    A request counts as whole when the stream has ended (:meth:`finish`), or,
+    when ``settle_s`` is given, once no file of it arrived for that many
+    seconds of upload time before the newest file seen (use it only when the
+    uploader finishes a request within that time).  Admission always looks
+    at all logged files of the request, so one that grows past the size limit
+    by its last files is never admitted.
     """
 
-    def __init__(self, spark: SparkSession, files_path: str, out_dir: str, settle_s: int = 600,
+    def __init__(self, spark: SparkSession, files_path: str, out_dir: str, settle_s: int | None = None,
                  max_files_per_trigger: int | None = None):
         self.spark, self.source = spark, files_path
         self.out_dir = out_dir.rstrip("/")
@@ -91,6 +93,8 @@ class UploadStream:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.files_log.write(batch, batch_id)
+        if self.settle_s is None:
+            return
         files = self.files()
         newest = files.agg(F.max("received_at").alias("_newest")).first()["_newest"]
         if newest is None:
