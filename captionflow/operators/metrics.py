@@ -35,6 +35,23 @@ def series_key(metric: str | Column = "metric", labels: str | Column = "labels")
     return F.concat(m, F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
+def select_series(samples: DataFrame, metric: str, labels: dict[str, str] | None = None,
+                  start=None, end=None) -> DataFrame:
+    """Samples of one metric whose labels include ``labels`` exactly, with ``start < ts <= end``.
+
+    Either bound may be None.  Filters on ``metric`` and ``ts`` reach the
+    Parquet scan; label tests run on the map column.
+    """
+    cond = F.col("metric") == F.lit(metric)
+    for key, value in (labels or {}).items():
+        cond = cond & (F.col("labels")[key] == F.lit(value))
+    if start is not None:
+        cond = cond & (F.col("ts") > F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("ts") <= F.lit(end))
+    return samples.filter(cond)
+
+
 def dedupe_samples(samples: DataFrame) -> DataFrame:
     """One row per series and ts with the largest value: ``series, metric, instance, cpu, mode, ts, value, n_rows``."""
     keyed = samples.select(series_key().alias("series"), "metric",

@@ -14,11 +14,12 @@ task and ``model_factory`` the captioning model of a Python worker.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import batch_error_text, classify_outcome, upload_error_text
@@ -30,6 +31,8 @@ from ..operators.fetch import Transport, fetch_urls, requests_transport, validat
 from ..sinks.csv import write_captions_csv
 from ..sinks.tables import append_new_keys
 
+log = logging.getLogger(__name__)
+
 CACHE_SCHEMA = "cache_key string, content binary, written_at timestamp"
 # Exception class an image library reports for bytes it cannot open, empty ones included.
 EMPTY_IMAGE_ERROR = "UnidentifiedImageError"
@@ -135,10 +138,17 @@ def run_captioning(spark: SparkSession, manifest: DataFrame, cache_path: str, ru
         attempt = f"{run_dir}/work/{uuid.uuid4().hex[:8]}"
         results = caption_urls(spark, lines, cache_path, attempt, transport_factory, model_factory, key=key,
                                partitions=partitions)
+        counters = Observation(f"run-{run_id}")
         (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code",
                         "error_detail", started.alias("submitted_at"), F.current_timestamp().alias("finished_at"),
-                        "hit")
+                        "hit", "class")
+         .observe(counters, F.count(F.lit(1)).alias("submitted"),
+                  F.count_if(F.col("class") == "success").alias("success"),
+                  F.count_if(F.col("class") == "unavailable").alias("unavailable"),
+                  F.count_if(F.col("class") == "error").alias("error"))
+         .drop("class")
          .write.mode("append").parquet(f"{run_dir}/results"))
+        log.info("run %s: %s", run_id, counters.get)
     stored = spark.read.parquet(f"{run_dir}/results")
     csv_rows = (stored.filter(F.col("image_id").isNotNull())
                 .select("run_id", "ord", F.col("image_id").alias("ImageID"), F.col("result").alias("Caption"),

@@ -6,6 +6,8 @@ constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,9 @@ def select_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Idle CPU samples of the last hour of data, exact repeats once."""
     samples = _samples(spark, base_dir)
     end = samples.agg(F.max("ts").alias("_end")).first()["_end"]
+    start = end - dt.timedelta(seconds=SELECT_RANGE_S) if end is not None else None
     label, wanted = SELECT_LABEL
-    picked = samples.filter((F.col("metric") == SELECT_METRIC) & (F.col("labels")[label] == wanted))
-    if end is not None:
-        picked = picked.filter((F.col("ts") > F.lit(end) - F.expr(f"INTERVAL {SELECT_RANGE_S} SECONDS"))
-                               & (F.col("ts") <= F.lit(end)))
+    picked = ops.select_series(samples, SELECT_METRIC, {label: wanted}, start, end)
     distinct = picked.select(ops.series_key().alias("_series"), F.col("labels")["instance"].alias("instance"),
                              F.col("labels")["cpu"].alias("cpu"), "ts", "value").distinct()
     return distinct.select("instance", "cpu", "ts", "value")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from captionflow.operators import manifest as mf
 from captionflow.operators.ordering import assign_positions, block_of, positions_by_key, take_first
 from captionflow.sinks.text import write_manifest_batches, write_url_list
-from captionflow.sources.shards import ShardError, scan_url_shards
+from captionflow.sources.shards import ShardError, scan_url_shards, union_shards
 from captionflow.sources.url_list import read_lines, scan_url_list
 
 
@@ -99,3 +99,12 @@ def test_manifest_batches_written_one_file_each(spark, scratch):
         assert len(files) == 1
         lines += open(os.path.join(path, folder, files[0])).read().split("\n")[:-1]
     assert lines == [f"u{i}" for i in range(25)]
+
+
+def test_union_of_separate_shards_keeps_list_order(spark):
+    first = spark.createDataFrame([(1, "b"), (0, "a")], "shard_row bigint, url string")
+    second = spark.createDataFrame([(0, "c")], "shard_row bigint, url string")
+    got = [r.url for r in union_shards([first, second]).orderBy("ord").collect()]
+    assert got == ["a", "b", "c"]
+    with pytest.raises(ShardError):
+        union_shards([spark.createDataFrame([("x",)], "link string")])
