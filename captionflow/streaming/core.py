@@ -81,3 +81,18 @@ def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame
         if finished is False:
             query.stop()
     return query
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete ``batch_id=<n>`` folders under ``path``, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COL}="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)

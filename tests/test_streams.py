@@ -10,7 +10,7 @@ from captionflow.operators import jobs as job_ops
 from captionflow.operators import runs as run_ops
 from captionflow.streaming.jobs import JobResultsStream, UploadStream
 from captionflow.streaming.metrics import SampleStream
-from captionflow.streaming.runs import RunLogStream
+from captionflow.streaming.runs import RunCounterStream, RunLogStream
 from captionflow.plans import metrics as metric_plans
 
 from oracle import spark_rows
@@ -82,3 +82,20 @@ def test_sample_stream_with_late_block_equals_batch(spark, odd, scratch):
     job = SampleStream(spark, src, os.path.join(scratch, "out"), max_files_per_trigger=1)
     job.run()
     assert spark_rows(job.report()) == spark_rows(metric_plans.utilisation_report(spark, odd))
+
+
+def test_live_counters_restart_equals_batch(spark, odd, scratch):
+    src = _split(f"{odd}/run_log.parquet", os.path.join(scratch, "all"), 5)
+    live = os.path.join(scratch, "live")
+    names = sorted(os.listdir(src))
+    for name in names[:3]:
+        _add_file(src, live, name)
+    out = os.path.join(scratch, "out")
+    RunCounterStream(spark, live, out, max_files_per_trigger=1).run()
+    for name in names[3:]:
+        _add_file(src, live, name)
+    job = RunCounterStream(spark, live, out, max_files_per_trigger=2)
+    job.run()
+    job.run()
+    batch = run_ops.run_summary(run_ops.tasks(spark.read.parquet(f"{odd}/run_log.parquet")))
+    assert spark_rows(job.summary()) == spark_rows(batch)
