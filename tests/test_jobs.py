@@ -63,8 +63,9 @@ def test_merge_keeps_first_result_in_any_order_and_twice(spark, scratch):
     b = os.path.join(scratch, "b")
     merge_results_into(spark, items, early, b)
     merge_results_into(spark, items, late, b)
-    rows = lambda p: sorted(tuple(r) for r in read_latest(spark, p).select(
-        "job_id", "ordinal", "result").collect())
+    def rows(path):
+        return sorted(tuple(r) for r in read_latest(spark, path).select("job_id", "ordinal", "result").collect())
+
     assert rows(a) == rows(b) == [("j", 0, "a cat"), ("j", 1, "ERROR: Caption generation failed (OSError)"),
                                   ("k", 0, None)]
     progress = {r.job_id: (r.done, r.total, r.status) for r in ops.job_progress(read_latest(spark, a)).collect()}

@@ -63,7 +63,9 @@ def test_take_first_small_and_large_paths_agree(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id").cast("string").alias("v"))
     small = take_first(df, "k", 300, "rank", small_limit=1000)
     large = take_first(df, "k", 300, "rank", small_limit=10)
-    rows = lambda d: sorted((r.rank, r.k) for r in d.collect())
+    def rows(frame):
+        return sorted((r.rank, r.k) for r in frame.collect())
+
     assert rows(small) == rows(large)
     assert [r[0] for r in rows(small)] == list(range(300))
     assert positions_by_key(df, "k", "p").agg(F.max("p")).first()[0] == 4999
