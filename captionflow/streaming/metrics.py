@@ -3,12 +3,15 @@
 The stream de-duplicates samples per series and time (largest value) in a
 streaming aggregation and logs the changed samples per micro-batch.  Each
 batch then refreshes the report rows of the touched nodes for the steps its
-samples can affect (from their time up to five minutes later).  Late blocks
-and repeats are folded in, never dropped.
+samples can affect (from their time up to five minutes later), reading only
+the samples of those nodes in that time range.  Late blocks and repeats are
+folded in, never dropped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,13 @@ def _merge_sample_versions(versions: DataFrame) -> DataFrame:
         F.first("mode").alias("mode"), F.max("value").alias("value"), F.max("n_rows").alias("n_rows"))
 
 
-def utilisation_from_clean(clean: DataFrame) -> DataFrame:
-    """CPU and RAM percent per instance and step from de-duplicated samples."""
-    bounds = ops.step_bounds(clean)
+def utilisation_from_clean(clean: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """CPU and RAM percent per instance and step from de-duplicated samples.
+
+    ``bounds`` are the first and last step in epoch microseconds; by default
+    they come from the samples themselves.
+    """
+    bounds = ops.step_bounds(clean) if bounds is None else bounds
     rates = ops.counter_rate(clean.filter(F.col("metric") == ops.CPU_METRIC), bounds)
     mem_rows = clean.filter(F.col("metric").isin(ops.MEM_AVAILABLE_METRIC, ops.MEM_TOTAL_METRIC))
     mem = ops.memory_usage(ops.align_samples(mem_rows, bounds))
@@ -47,10 +54,16 @@ class SampleStream:
         span = changed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if span["lo"] is None:
             return
+        # A sample at ts can change steps in [ts, ts + lookback]; those steps read samples back to
+        # one lookback before them.  Only the touched nodes and that time range are recomputed.
+        reach = dt.timedelta(seconds=ops.LOOKBACK_S)
+        lo, hi = span["lo"] - reach - dt.timedelta(seconds=ops.RATE_WINDOW_S), span["hi"] + reach
         nodes = changed.select("instance").distinct()
-        report = utilisation_from_clean(self.clean()).join(nodes, "instance", "left_semi")
-        reach = F.expr(f"INTERVAL {ops.LOOKBACK_S} SECONDS")
-        report = report.filter((F.col("step") >= F.lit(span["lo"])) & (F.col("step") <= F.lit(span["hi"]) + reach))
+        bounds = ops.step_bounds(self.samples_log.read(self.spark).select("ts"))
+        nearby = (self.clean().filter((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+                  .join(nodes, "instance", "left_semi"))
+        report = utilisation_from_clean(nearby, bounds)
+        report = report.filter((F.col("step") >= F.lit(span["lo"])) & (F.col("step") <= F.lit(span["hi"] + reach)))
         self.report_log.write(report, batch_id)
 
     def run(self, timeout_s: float | None = None):

@@ -99,3 +99,17 @@ def test_live_counters_restart_equals_batch(spark, odd, scratch):
     job.run()
     batch = run_ops.run_summary(run_ops.tasks(spark.read.parquet(f"{odd}/run_log.parquet")))
     assert spark_rows(job.summary()) == spark_rows(batch)
+
+
+def test_sample_stream_updates_match_final_report(spark, odd, scratch):
+    src = _split(f"{odd}/node_samples.parquet", os.path.join(scratch, "samples"), 4)
+    job = SampleStream(spark, src, os.path.join(scratch, "out"), max_files_per_trigger=1)
+    job.run()
+    def rounded(row):
+        return tuple(None if v is None else round(v, 9) for v in (row.cpu_pct, row.mem_pct))
+
+    final = {(r.instance, r.step): rounded(r) for r in job.report().collect()}
+    updates = job.report_log.read(spark)
+    last = updates.groupBy("instance", "step").agg({"batch_id": "max"}).withColumnRenamed("max(batch_id)", "batch_id")
+    latest = {(r.instance, r.step): rounded(r) for r in updates.join(last, ["instance", "step", "batch_id"]).collect()}
+    assert latest == final
