@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import jobs as ops
 from ..session import scratch_path, table_path
-from .core import BATCH_COL, BatchLog, run_stream, table_stream
+from .core import BATCH_COL, BatchLog, batch_ids, run_stream, table_stream
 
 
 def _merge_result_versions(versions: DataFrame) -> DataFrame:
@@ -15,13 +17,36 @@ def _merge_result_versions(versions: DataFrame) -> DataFrame:
     return first.select(*ops.ITEM_KEY, F.col("_r.result").alias("result"), F.col("_r.finished_at").alias("finished_at"))
 
 
+# Per-item state: the first recorded result so far, as (finished us, result).
+ITEM_STATE_SCHEMA = "finished_us bigint, result string"
+# An item whose first result changed in a micro-batch; ``is_new`` marks its first result ever.
+ITEM_CHANGE_SCHEMA = "job_id string, ordinal int, result string, finished_us bigint, is_new boolean"
+
+
+def track_item(key, frames, state):
+    """Keep an item's earliest-timed result (ties by smallest text); emit it when it changes."""
+    old = state.get if state.exists else None
+    best = old
+    for frame in frames:
+        for fin, result in zip(frame["finished_us"], frame["result"]):
+            cand = (int(fin), result)
+            best = cand if best is None or cand < tuple(best) else best
+    if old is not None and tuple(best) == tuple(old):
+        return
+    state.update(tuple(best))
+    yield pd.DataFrame({"job_id": [key[0]], "ordinal": [int(key[1])], "result": [best[1]],
+                        "finished_us": [best[0]], "is_new": [old is None]})
+
+
 class JobResultsStream:
     """Results of upload items arriving as a stream, merged into the item table.
 
-    The stream keeps the first result of each item (a ``min`` in a streaming
-    aggregation), logs every changed item per micro-batch and writes the
-    merged item rows of those items; a result arriving late but timed earlier
-    still wins.  ``items`` is the static item table of admitted requests.
+    Per-item state (``applyInPandasWithState``) keeps each item's first
+    recorded result; a result arriving late but timed earlier still wins.
+    Each micro-batch writes the changed results, the merged rows of those
+    items and the progress of their jobs, from per-job done counters that are
+    updated by the batch alone.  ``items`` is the static item table of
+    admitted requests; results matching no item are ignored.
     """
 
     def __init__(self, spark: SparkSession, results_path: str, items: DataFrame, out_dir: str,
@@ -31,22 +56,42 @@ class JobResultsStream:
         self.max_files = max_files_per_trigger
         self.results_log = BatchLog(f"{self.out_dir}/result_versions")
         self.item_log = BatchLog(f"{self.out_dir}/item_updates")
+        self.done_log = BatchLog(f"{self.out_dir}/done_counters")
         self.progress_log = BatchLog(f"{self.out_dir}/progress_updates")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.results_log.write(batch, batch_id)
-        changed = self.spark.read.parquet(f"{self.results_log.path}/{BATCH_COL}={batch_id}").select(*ops.ITEM_KEY)
-        merged = self.item_table().join(changed, list(ops.ITEM_KEY), "left_semi")
+    def _previous_done(self, batch_id: int) -> DataFrame | None:
+        earlier = [b for b in batch_ids(self.spark, self.done_log.path) if b < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={earlier[-1]}").drop(BATCH_COL)
+
+    def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
+        changes = changes.withColumn("finished_at", F.timestamp_micros("finished_us")).drop("finished_us")
+        self.results_log.write(changes, batch_id)
+        changes = self.spark.read.parquet(f"{self.results_log.path}/{BATCH_COL}={batch_id}").drop(BATCH_COL)
+        merged = self.items.join(changes.drop("is_new"), list(ops.ITEM_KEY)).select(
+            "job_id", "ordinal", "position", "filename", "result", "finished_at")
         self.item_log.write(merged, batch_id)
-        jobs = changed.select("job_id").distinct()
-        self.progress_log.write(ops.job_progress(self.item_table().join(jobs, "job_id", "left_semi")), batch_id)
+        new_done = (changes.filter("is_new").select(*ops.ITEM_KEY)
+                    .join(self.items.select(*ops.ITEM_KEY), list(ops.ITEM_KEY), "left_semi")
+                    .groupBy("job_id").agg(F.count(F.lit(1)).alias("done")))
+        previous = self._previous_done(batch_id)
+        done = new_done if previous is None else (
+            previous.unionByName(new_done).groupBy("job_id").agg(F.sum("done").alias("done")))
+        self.done_log.write(done.coalesce(1), batch_id)
+        touched = new_done.select("job_id")
+        totals = self.items.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
+        current = self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={batch_id}").drop(BATCH_COL)
+        progress = (totals.join(touched, "job_id", "left_semi").join(current, "job_id", "left")
+                    .select("job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done")))
+        self.progress_log.write(ops.progress_columns(progress), batch_id)
 
     def run(self, timeout_s: float | None = None):
-        stream = table_stream(self.spark, self.source, self.max_files)
-        first = stream.groupBy(*ops.ITEM_KEY).agg(F.min(F.struct("finished_at", "result")).alias("_r"))
-        first = first.select(*ops.ITEM_KEY, F.col("_r.result").alias("result"),
-                             F.col("_r.finished_at").alias("finished_at"))
-        return run_stream(first, f"{self.out_dir}/checkpoint", self._on_batch, "update", timeout_s)
+        stream = table_stream(self.spark, self.source, self.max_files).select(
+            "job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"))
+        changes = stream.groupBy(*ops.ITEM_KEY).applyInPandasWithState(
+            track_item, ITEM_CHANGE_SCHEMA, ITEM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        return run_stream(changes, f"{self.out_dir}/checkpoint", self._on_batch, "append", timeout_s)
 
     def item_table(self) -> DataFrame:
         """The item table with each item's first recorded result so far."""
@@ -59,7 +104,15 @@ class JobResultsStream:
             "job_id", "ordinal", "position", "filename", "result", "finished_at")
 
     def progress(self) -> DataFrame:
-        return ops.job_progress(self.item_table())
+        """Progress of every admitted job: the latest done counters against each job's items."""
+        totals = self.items.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
+        ids = batch_ids(self.spark, self.done_log.path)
+        if not ids:
+            return ops.progress_columns(totals.withColumn("done", F.lit(0).cast("bigint")))
+        done = self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={ids[-1]}").drop(BATCH_COL)
+        per_job = totals.join(done, "job_id", "left").select(
+            "job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done"))
+        return ops.progress_columns(per_job)
 
 
 class UploadStream:

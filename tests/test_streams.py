@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from captionflow.operators import jobs as job_ops
 from captionflow.operators import runs as run_ops
@@ -59,8 +60,12 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     job.run()
     before = spark_rows(job.item_table())
     last = job.results_log.read(spark).agg({"batch_id": "max"}).first()[0]
-    replay = spark.read.parquet(f"{job.results_log.path}/batch_id={last}")
-    job._on_batch(replay.drop("batch_id") if "batch_id" in replay.columns else replay, last)
+    # Replay the last micro-batch, as a restart after a failed commit would.
+    replay = (spark.read.parquet(f"{job.results_log.path}/batch_id={last}")
+              .select("job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"), "is_new"))
+    progress_before = spark_rows(job.progress())
+    job._on_batch(replay, last)
+    assert spark_rows(job.progress()) == progress_before
     assert spark_rows(job.item_table()) == before
     batch = job_ops.merge_results(items, spark.read.parquet(f"{sf001}/job_results.parquet"))
     assert before == spark_rows(batch)
