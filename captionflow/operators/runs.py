@@ -294,3 +294,21 @@ def merge_task_versions(versions: DataFrame) -> DataFrame:
     )
     return agg.select(*TASK_KEY, "_rep.url", "_rep.result", "_rep.submitted_at", "_rep.finished_at",
                       "_rep.worker", "first_submitted_at", "last_finished_at", "last_submitted_at", "n_rows")
+
+
+def worker_throughput(task_rows: DataFrame) -> DataFrame:
+    """Per run and worker: finished tasks, successes, mean latency and successes per second.
+
+    The rate is successes over the seconds from the worker's first submission
+    to its last finish in the run, NULL when that span is 0.
+    """
+    t = classified(finished_tasks(task_rows)).filter(F.col("worker").isNotNull())
+    per_worker = t.groupBy("run_id", "worker").agg(
+        F.count(F.lit(1)).alias("finished"),
+        F.count_if(F.col("class") == "success").alias("success"),
+        F.avg((micros("finished_at") - micros("submitted_at")) / F.lit(1_000_000.0)).alias("mean_latency_s"),
+        F.min("submitted_at").alias("_first"), F.max("finished_at").alias("_last"))
+    span = seconds_between("_last", "_first")
+    return per_worker.select(
+        "run_id", "worker", "finished", "success", F.col("mean_latency_s").cast("double").alias("mean_latency_s"),
+        F.when(span != 0, F.col("success") / span).cast("double").alias("images_per_s"))

@@ -277,3 +277,19 @@ SELECT run_id, count(*) AS tasks, count_if(ww) AS with_worker, count_if(hit) AS
        CASE WHEN count_if(ww) <> 0 THEN count_if(hit) / count_if(ww) END AS hit_ratio
 FROM h GROUP BY run_id
 """
+
+
+def worker_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished tasks, successes, mean latency and images per second of every worker in every run."""
+    return ops.worker_throughput(_tasks(spark, base_dir))
+
+
+WORKER_THROUGHPUT_SQL = f"""
+WITH t AS (SELECT *, {TASK_CLASS_SQL} AS class FROM ({TASKS_SQL}) WHERE finished_at IS NOT NULL AND worker IS NOT NULL),
+w AS (SELECT run_id, worker, count(*) AS finished, count_if(class = 'success') AS success,
+             avg((epoch_us(finished_at) - epoch_us(submitted_at)) / 1e6) AS mean_latency_s,
+             (epoch_us(max(finished_at)) - epoch_us(min(submitted_at))) / 1e6 AS span
+      FROM t GROUP BY run_id, worker)
+SELECT run_id, worker, finished, success, mean_latency_s, CASE WHEN span <> 0 THEN success / span END AS images_per_s
+FROM w
+"""
