@@ -17,32 +17,43 @@ def _merge_result_versions(versions: DataFrame) -> DataFrame:
     return first.select(*ops.ITEM_KEY, F.col("_r.result").alias("result"), F.col("_r.finished_at").alias("finished_at"))
 
 
-# Per-item state: the first recorded result so far, as (finished us, result).
-ITEM_STATE_SCHEMA = "finished_us bigint, result string"
+# State of one job: per item (by ordinal), its first recorded result so far as (finished us, result).
+ITEM_STATE_SCHEMA = "ordinals array<int>, finished_us array<bigint>, results array<string>"
 # An item whose first result changed in a micro-batch; ``is_new`` marks its first result ever.
 ITEM_CHANGE_SCHEMA = "job_id string, ordinal int, result string, finished_us bigint, is_new boolean"
 
 
-def track_item(key, frames, state):
-    """Keep an item's earliest-timed result (ties by smallest text); emit it when it changes."""
-    old = state.get if state.exists else None
-    best = old
+def track_items(key, frames, state):
+    """New result rows of one job: keep each item's earliest-timed result (ties by smallest text)
+    and emit the items whose first result changed."""
+    items = {}
+    if state.exists:
+        ordinals, finished, results = state.get
+        items = {o: (f, r) for o, f, r in zip(ordinals, finished, results)}
+    changed = {}
     for frame in frames:
-        for fin, result in zip(frame["finished_us"], frame["result"]):
-            cand = (int(fin), result)
-            best = cand if best is None or cand < tuple(best) else best
-    if old is not None and tuple(best) == tuple(old):
+        for o, fin, result in zip(frame["ordinal"], frame["finished_us"], frame["result"]):
+            o, cand = int(o), (int(fin), result)
+            cur = items.get(o)
+            if cur is None or cand < tuple(cur):
+                changed.setdefault(o, cur is None)
+                items[o] = cand
+    if not changed:
         return
-    state.update(tuple(best))
-    yield pd.DataFrame({"job_id": [key[0]], "ordinal": [int(key[1])], "result": [best[1]],
-                        "finished_us": [best[0]], "is_new": [old is None]})
+    ordinals = sorted(items)
+    state.update((ordinals, [items[o][0] for o in ordinals], [items[o][1] for o in ordinals]))
+    rows = sorted(changed.items())
+    yield pd.DataFrame({"job_id": [key[0]] * len(rows), "ordinal": [o for o, _ in rows],
+                        "result": [items[o][1] for o, _ in rows], "finished_us": [items[o][0] for o, _ in rows],
+                        "is_new": [new for _, new in rows]})
 
 
 class JobResultsStream:
     """Results of upload items arriving as a stream, merged into the item table.
 
-    Per-item state (``applyInPandasWithState``) keeps each item's first
-    recorded result; a result arriving late but timed earlier still wins.
+    State per job (``applyInPandasWithState``; a job's items are bounded by
+    the upload limit) keeps each item's first recorded result; a result
+    arriving late but timed earlier still wins.
     Each micro-batch writes the changed results, the merged rows of those
     items and the progress of their jobs, from per-job done counters that are
     updated by the batch alone.  ``items`` is the static item table of
@@ -89,8 +100,8 @@ class JobResultsStream:
     def run(self, timeout_s: float | None = None):
         stream = table_stream(self.spark, self.source, self.max_files).select(
             "job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"))
-        changes = stream.groupBy(*ops.ITEM_KEY).applyInPandasWithState(
-            track_item, ITEM_CHANGE_SCHEMA, ITEM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        changes = stream.groupBy("job_id").applyInPandasWithState(
+            track_items, ITEM_CHANGE_SCHEMA, ITEM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         return run_stream(changes, f"{self.out_dir}/checkpoint", self._on_batch, "append", timeout_s)
 
     def item_table(self) -> DataFrame:
