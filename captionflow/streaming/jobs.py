@@ -97,7 +97,15 @@ class JobResultsStream:
                     .select("job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done")))
         self.progress_log.write(ops.progress_columns(progress), batch_id)
 
+    def _stored_items(self) -> None:
+        """Write the item table once under ``out_dir/items`` so micro-batches read it instead of recomputing it."""
+        path = f"{self.out_dir}/items"
+        if not BatchLog(path).exists(self.spark):
+            self.items.write.mode("overwrite").parquet(path)
+        self.items = self.spark.read.parquet(path)
+
     def run(self, timeout_s: float | None = None):
+        self._stored_items()
         stream = table_stream(self.spark, self.source, self.max_files).select(
             "job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"))
         changes = stream.groupBy("job_id").applyInPandasWithState(
