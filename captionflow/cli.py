@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .operators import manifest as mf
 from .session import build_session
 from .sinks.text import write_url_list
-from .sources.shards import scan_url_shards
+from .sources.shards import read_url_shards
 from .sources.url_list import scan_url_list
 
 log = logging.getLogger("captionflow")
@@ -30,15 +30,15 @@ def build_manifest_command(spark, meta_dir: str, url_col: str, output: str, coun
     """Read every shard, keep the first ``count`` distinct non-blank URLs, write them stripped, one per line.
 
     Returns the loaded, non-blank, distinct and selected counts; warns when
-    fewer than ``count`` distinct URLs exist.  The scan is stored once and
-    read by both the counts and the manifest, so the shards are read once.
+    fewer than ``count`` distinct URLs exist.  The url column is stored once
+    (a checkpoint in the shared folder) and read by both the counts and the
+    manifest, so the shards are read once.
     """
     if count < 0:
         raise ValueError(f"--count must be >= 0, got {count}")
-    scan = scan_url_shards(spark, meta_dir, url_col).select("ord", "url")
-    scan = scan.checkpoint(eager=True)
-    stats = mf.manifest_stats(scan, count).first().asDict()
-    manifest = mf.build_manifest(scan, count)
+    rows = read_url_shards(spark, meta_dir, url_col).checkpoint(eager=True)
+    stats = mf.manifest_stats(rows, count).first().asDict()
+    manifest = mf.build_manifest(rows, count)
     write_url_list(manifest, output, order_col="ord", value_col="url", mode="ignore" if skip_existing else "overwrite")
     log.info("loaded %d rows, %d non-blank, %d distinct, %d selected", stats["loaded"], stats["non_blank"],
              stats["distinct_raw"], stats["selected"])

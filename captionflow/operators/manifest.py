@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import image_id, is_not_blank, strip_text
-from .ordering import take_first
+from .ordering import assign_positions, block_of, take_first
 
 # Default number of URLs a manifest holds.
 DEFAULT_MANIFEST_SIZE = 15_000_000
@@ -36,16 +36,46 @@ def take_first_urls(distinct: DataFrame, n: int) -> DataFrame:
         "rank", "url", "first_ord")
 
 
-def build_manifest(scan: DataFrame, n: int = DEFAULT_MANIFEST_SIZE, strip_first: bool = False) -> DataFrame:
+# Columns that give the input order of metadata rows.
+ORDER_COLUMNS = ("shard", "shard_row", "image_key")
+
+
+def first_occurrences(rows: DataFrame, strip_first: bool = False) -> DataFrame:
+    """Each distinct non-blank URL with the order key of its first row: ``url, shard, shard_row, image_key``.
+
+    The ``min`` over the order key is a partial aggregate, so a URL repeated
+    on a third of all rows is collapsed before the shuffle on ``url``.
+    """
+    kept = drop_blank_urls(rows)
+    if strip_first:
+        kept = kept.withColumn("url", strip_text("url"))
+    first = kept.groupBy("url").agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first"))
+    return first.select("url", *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS])
+
+
+def build_manifest(rows: DataFrame, n: int = DEFAULT_MANIFEST_SIZE, strip_first: bool = False,
+                   small_limit: int = 100_000) -> DataFrame:
     """The manifest: first ``n`` distinct non-blank URLs in input order, stripped: ``ord, url``.
 
-    Distinct runs on the raw text, so two URLs differing only in outer white
-    space both appear, with equal stripped text.
+    ``rows`` carry ``shard, shard_row, image_key, url`` (unnumbered shard rows)
+    or ``ord, url`` (numbered rows).  Distinct runs on the raw text, so two URLs
+    differing only in outer white space both appear, with equal stripped text.
+    Only distinct URLs are numbered: by a per-partition top-n for small ``n``,
+    else by cell-wise positions, never in one task.
     """
     if n is None or n < 0:
         raise ValueError(f"manifest size must be >= 0, got {n!r}")
-    kept = take_first(distinct_urls(scan, strip_first).select("url", "first_ord"), "first_ord", n, "ord")
-    return kept.select("ord", strip_text("url").alias("url"))
+    if "ord" in rows.columns and not set(ORDER_COLUMNS) <= set(rows.columns):
+        kept = take_first(distinct_urls(rows, strip_first).select("url", "first_ord"), "first_ord", n, "ord")
+        return kept.select("ord", strip_text("url").alias("url"))
+    firsts = first_occurrences(rows, strip_first)
+    if n <= small_limit:
+        top = firsts.orderBy(*ORDER_COLUMNS).limit(n)
+        ranked = top.withColumn("ord", (F.row_number().over(Window.orderBy(*ORDER_COLUMNS)) - 1).cast("bigint"))
+    else:
+        ranked = assign_positions(firsts, ["shard", block_of("shard_row")], ["shard_row", "image_key"], "ord")
+        ranked = ranked.filter(F.col("ord") < F.lit(n))
+    return ranked.select("ord", strip_text("url").alias("url"))
 
 
 def manifest_stats(scan: DataFrame, n: int = DEFAULT_MANIFEST_SIZE) -> DataFrame:

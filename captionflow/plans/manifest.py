@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import id_cache_key, image_id, is_not_blank, strip_text, url_cache_key
 from ..operators import manifest as mf
 from ..session import table_path
-from ..sources.shards import scan_url_shards
+from ..sources.shards import read_url_shards, scan_url_shards
 from .sql import MANIFEST_SQL, ORDERED_META_SQL, image_id_sql, strip_sql
 
 # Number of URLs kept by the first-N report.
@@ -147,7 +147,7 @@ FROM (SELECT image_key, {strip_sql('url')} AS url FROM image_meta
 
 def build_manifest(spark: SparkSession, base_dir: str, n: int = mf.DEFAULT_MANIFEST_SIZE) -> DataFrame:
     """The URL manifest: first ``n`` distinct non-blank URLs in shard order, stripped."""
-    return mf.build_manifest(_scan(spark, base_dir), n)
+    return mf.build_manifest(read_url_shards(spark, table_path(base_dir, "image_meta")), n)
 
 
 BUILD_MANIFEST_SQL = MANIFEST_SQL

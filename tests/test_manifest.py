@@ -110,3 +110,15 @@ def test_union_of_separate_shards_keeps_list_order(spark):
     assert got == ["a", "b", "c"]
     with pytest.raises(ShardError):
         union_shards([spark.createDataFrame([("x",)], "link string")])
+
+
+def test_manifest_small_and_large_paths_agree(spark, odd):
+    from captionflow.sources.shards import read_url_shards
+    rows = read_url_shards(spark, f"{odd}/image_meta.parquet")
+    numbered = scan_url_shards(spark, f"{odd}/image_meta.parquet").select("ord", "url")
+    for n in (0, 7, 500):
+        small = sorted(tuple(r) for r in mf.build_manifest(rows, n, small_limit=1000).collect())
+        large = sorted(tuple(r) for r in mf.build_manifest(rows, n, small_limit=0).collect())
+        from_ord = sorted(tuple(r) for r in mf.build_manifest(numbered, n).collect())
+        assert small == large == from_ord
+        assert [r[0] for r in small] == list(range(min(n, len(small))))
