@@ -3,9 +3,10 @@
 Spark has no row order, and ``row_number()`` over an unpartitioned window
 pulls every row into one task.  Instead the rows are cut into cells of bounded
 size (a group key plus a block of the order key), each cell is numbered with a
-partitioned window, and the cells get offsets from a running count over the
-small table of cell sizes.  The big side is shuffled once, on the cell key,
-and the offset join reuses that partitioning.
+partitioned window, and the cells get offsets from running counts over the
+small table of cell sizes, summed per group and then over group totals.  The
+big side is shuffled once, on the cell key, and the offset join reuses that
+partitioning.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Rows per cell when a BIGINT order key is cut into blocks (2**16).
 DEFAULT_BLOCK_BITS = 16
+# Cells per group when offsets of a single-column cell key are summed in two levels (2**10).
+_GROUP_BITS = 10
 
 
 def block_of(col: str | Column, bits: int = DEFAULT_BLOCK_BITS) -> Column:
@@ -40,9 +43,20 @@ def assign_positions(df: DataFrame, cell_cols: Sequence[str | Column], order_col
         cols.append((F.col(c) if isinstance(c, str) else c).alias(name))
     with_cell = df.select("*", *cols)
     sizes = with_cell.groupBy(*cell_names).agg(F.count(F.lit(1)).alias("_cell_rows"))
-    running = Window.orderBy(*cell_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*cell_names,
-                           F.coalesce(F.sum("_cell_rows").over(running), F.lit(0)).alias("_cell_offset"))
+    # Offsets in two levels, so no window runs over all cells in one task: a running sum inside each
+    # group (the first cell column, or a super-block of 2**10 cells) and one over the group totals.
+    if len(cell_names) >= 2:
+        group, inner = [cell_names[0]], cell_names[1:]
+    else:
+        sizes = sizes.withColumn("_group", F.shiftright(cell_names[0], _GROUP_BITS))
+        group, inner = ["_group"], cell_names
+    before = Window.partitionBy(*group).orderBy(*inner).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_in_group", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)))
+    totals = sizes.groupBy(*group).agg(F.sum("_cell_rows").alias("_group_rows"))
+    earlier_groups = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, F.coalesce(F.sum("_group_rows").over(earlier_groups), F.lit(0)).alias("_g_off"))
+    offsets = sizes.join(totals, group).select(
+        *cell_names, (F.col("_g_off") + F.col("_in_group")).alias("_cell_offset"))
     within = Window.partitionBy(*cell_names).orderBy(*order_cols)
     numbered = with_cell.withColumn("_cell_rank", F.row_number().over(within) - F.lit(1))
     return (numbered.join(offsets, cell_names)
