@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify_outcome, image_id, parse_batch_result, strip_text, url_extension
 from ..functions.results import ERROR_DOWNLOAD_HTTP_PREFIX, URL_UNAVAILABLE
+from ..session import checkpoint_root
 
 # Seconds per progress report, as the run loop logs them.
 PROGRESS_INTERVAL_S = 30
@@ -253,12 +254,16 @@ def unfinished_lines(manifest: DataFrame, run_log: DataFrame, block_bits: int =
     rest of the block is generated with ``sequence``/``array_except``; blocks
     without finished lines are generated whole.  The queue is then joined with
     the manifest on ``ord``.  No pairing of runs and lines is formed beyond
-    the rows that are output; only the manifest's line count reaches the driver.
+    the rows that are output; only the manifest's line count reaches the
+    driver.  The manifest is checkpointed to the shared folder first, so it is
+    computed once for both the count and the join.
     """
     size = 1 << block_bits
     done = (run_log.filter(F.col("finished_at").isNotNull()).select("run_id", "ord").distinct()
             .withColumn("_blk", F.shiftright("ord", block_bits))
             .groupBy("run_id", "_blk").agg(F.collect_list("ord").alias("_done")))
+    checkpoint_root(manifest.sparkSession)
+    manifest = manifest.select("ord", "url").checkpoint(eager=True)
     n_lines = manifest.count()
     if n_lines == 0:
         return manifest.select(F.lit(None).cast("string").alias("run_id"), "ord", "url").limit(0)
