@@ -65,8 +65,8 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
     Output: ``keep..., url, image_id, cache_key, hit, result, error_code,
     error_detail, class``.  ``image_id`` is NULL for blank URLs and the URL
     itself when no ID can be derived, as the captions CSV writes them.
-    Fetched bytes are stored under ``work_dir`` and successful downloads are
-    appended to the cache at ``cache_path`` before any decoding.
+    Fetched bytes are stored in a new folder under ``work_dir`` and successful
+    downloads are appended to the cache at ``cache_path`` before any decoding.
     """
     checked = validate_urls(rows.select(*keep, "url"))
     valid = (checked.filter(F.col("error_code").isNull()).select(*keep, "url", "image_id", "id")
@@ -76,9 +76,9 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
     cached_keys = cache.select("cache_key").distinct().join(wanted, "cache_key", "left_semi")
     misses = (valid.join(cached_keys, "cache_key", "left_anti")
               .groupBy("cache_key").agg(F.min_by("url", F.col(keep[0]) if keep else F.col("url")).alias("url")))
-    fetched_path = f"{work_dir.rstrip('/')}/fetched"
+    fetched_path = f"{work_dir.rstrip('/')}/fetched-{uuid.uuid4().hex[:12]}"
     (fetch_urls(misses.withColumnRenamed("cache_key", "fetch_key"), transport_factory, partitions=partitions)
-     .write.mode("overwrite").parquet(fetched_path))
+     .write.parquet(fetched_path))
     fetched = spark.read.parquet(fetched_path)
     downloaded = (fetched.filter(F.col("error_code").isNull())
                   .select(F.col("fetch_key").alias("cache_key"), "content", F.current_timestamp().alias("written_at")))

@@ -78,7 +78,7 @@ def test_one_result_per_row_and_failures_stay_in_their_row(spark, scratch):
     assert cached.count() == 3  # images and the HTML page are stored before decoding; failures are not
     # A second pass over the same URLs finds every stored key and fetches nothing.
     again = caption_urls(spark, _rows(spark), cache, os.path.join(scratch, "w2"), fake_transport, fake_model)
-    fetched = spark.read.parquet(os.path.join(scratch, "w2", "fetched"))
+    fetched = spark.read.parquet(glob.glob(os.path.join(scratch, "w2", "fetched-*"))[0])
     assert fetched.filter(F.col("error_code").isNull()).count() == 0
     assert {r.ord: r.result for r in again.collect()}[0] == "a cat; asleep"
 
