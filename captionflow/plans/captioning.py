@@ -22,14 +22,16 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import batch_error_text, classify_outcome, upload_error_text
+from ..functions import batch_error_text, classify_outcome, clean_caption, upload_error_text
 from ..functions.results import ERROR_DOWNLOAD_HTTP_PREFIX, URL_UNAVAILABLE
 from ..operators import jobs as job_ops
 from ..operators import runs as run_ops
 from ..operators.captioning import blip_factory, caption_images
 from ..operators.fetch import Transport, fetch_urls, requests_transport, validate_urls
 from ..sinks.csv import write_captions_csv
+from ..session import table_path
 from ..sinks.tables import append_new_keys
+from .sql import strip_sql
 
 log = logging.getLogger(__name__)
 
@@ -228,3 +230,16 @@ def upload_caption_job(spark: SparkSession, files: DataFrame, out_dir: str,
     caption_upload_items(with_bytes, model_factory, partitions).write.mode("overwrite").parquet(f"{out_dir}/results")
     merged = job_ops.merge_results(items, spark.read.parquet(f"{out_dir}/results"))
     return job_ops.results_page(merged)
+
+
+
+def clean_caption_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw model texts cleaned for the captions CSV (the ``documents`` table stands for raw model output)."""
+    docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
+    return docs.select("doc_id", clean_caption("text").alias("caption"))
+
+
+# Line feeds to spaces and commas to semicolons, before stripping.
+_TRANSLATED_TEXT_SQL = "replace(replace(text, chr(10), ' '), ',', ';')"
+
+CLEAN_CAPTION_SQL = f"SELECT doc_id, {strip_sql(_TRANSLATED_TEXT_SQL)} AS caption FROM documents"

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("image_meta", "run_log", "image_cache", "upload_files", "job_results", "node_samples")
+TABLES = ("image_meta", "run_log", "image_cache", "upload_files", "job_results", "node_samples", "documents")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

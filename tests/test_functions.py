@@ -137,3 +137,11 @@ def test_negative_manifest_size_is_an_error(spark, n):
     df = spark.createDataFrame([(0, "a")], "ord bigint, url string")
     with pytest.raises(ValueError):
         build_manifest(df, n)
+
+
+def test_clean_caption_laws_on_documents(spark, sf001):
+    from captionflow.plans.captioning import clean_caption_query
+    cleaned = clean_caption_query(spark, sf001)
+    assert cleaned.filter(F.col("caption").contains("\n") | F.col("caption").contains(",")).count() == 0
+    again = cleaned.select("doc_id", clean_caption("caption").alias("twice"))
+    assert again.join(cleaned, "doc_id").filter(~F.col("twice").eqNullSafe(F.col("caption"))).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from captionflow.plans import cache, jobs, manifest, metrics, runs
+from captionflow.plans import cache, captioning, jobs, manifest, metrics, runs
 
 from oracle import assert_matches
 
@@ -34,6 +34,7 @@ CASES = [
     (runs.write_captions_csv, runs.WRITE_CAPTIONS_CSV_SQL),
     (runs.caption_run_restart, runs.CAPTION_RUN_RESTART_SQL),
     (runs.parse_result, runs.PARSE_RESULT_SQL),
+    (captioning.clean_caption_query, captioning.CLEAN_CAPTION_SQL),
     (runs.render_result, runs.RENDER_RESULT_SQL),
     (runs.run_cache_hits, runs.RUN_CACHE_HITS_SQL),
     (runs.worker_throughput, runs.WORKER_THROUGHPUT_SQL),
