@@ -41,7 +41,7 @@ EMPTY_IMAGE_ERROR = "UnidentifiedImageError"
 
 
 def cache_key_for(key: str) -> Callable[[], F.Column]:
-    """Cache key of a validated row: the reference's ``<image id>.jpg`` or a SHA-256 of the URL."""
+    """Cache key of a validated row: the ID-based ``<image id>.jpg`` file name or a SHA-256 of the URL."""
     if key == "image_id":
         return lambda: F.concat(F.col("image_id"), F.lit(".jpg"))
     if key == "url":
