@@ -33,6 +33,7 @@ def test_png_variants():
     assert inspect_image(_png(3, 4, color_type=0, channels=1)) == ("png", True, 3, 4)
     assert inspect_image(_png(3, 4, color_type=6, channels=4)) == ("png", True, 3, 4)
     good = _png(5, 5)
+    # Deliberately damaged copies of a made-up image: cut short, and one flipped byte.
     assert inspect_image(good[:-20]) == ("png", False, None, None)
     broken_crc = bytearray(good)
     broken_crc[40] ^= 0xFF
@@ -40,6 +41,7 @@ def test_png_variants():
 
 
 def test_other_formats_and_junk():
+    # Made-up inputs: a cut-off GIF, an HTML page, empty bytes, a JPEG prefix and random bytes.
     assert inspect_image(GIF_1X1) == ("gif", True, 1, 1)
     assert inspect_image(GIF_1X1[:-3])[1] is False
     assert inspect_image(b"<!DOCTYPE html><html></html>") == (None, False, None, None)
