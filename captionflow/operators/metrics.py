@@ -39,16 +39,16 @@ def select_series(samples: DataFrame, metric: str, labels: dict[str, str] | None
                   start=None, end=None) -> DataFrame:
     """Samples of one metric whose labels include ``labels`` exactly, with ``start < ts <= end``.
 
-    Either bound may be None.  Filters on ``metric`` and ``ts`` reach the
+    Bounds are timestamps or timestamp columns; either may be None.  Filters on ``metric`` and ``ts`` reach the
     Parquet scan; label tests run on the map column.
     """
     cond = F.col("metric") == F.lit(metric)
     for key, value in (labels or {}).items():
         cond = cond & (F.col("labels")[key] == F.lit(value))
     if start is not None:
-        cond = cond & (F.col("ts") > F.lit(start))
+        cond = cond & (F.col("ts") > (start if isinstance(start, Column) else F.lit(start)))
     if end is not None:
-        cond = cond & (F.col("ts") <= F.lit(end))
+        cond = cond & (F.col("ts") <= (end if isinstance(end, Column) else F.lit(end)))
     return samples.filter(cond)
 
 

@@ -6,8 +6,6 @@ constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +51,14 @@ DEDUPE_SAMPLES_SQL = f"SELECT series, metric, ts, value, n_rows FROM ({_CLEAN_SQ
 def select_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Idle CPU samples of the last hour of data, exact repeats once."""
     samples = _samples(spark, base_dir)
-    end = samples.agg(F.max("ts").alias("_end")).first()["_end"]
-    start = end - dt.timedelta(seconds=SELECT_RANGE_S) if end is not None else None
+    end_us = samples.agg(F.unix_micros(F.max("ts")).alias("_end")).first()["_end"]
     label, wanted = SELECT_LABEL
-    picked = ops.select_series(samples, SELECT_METRIC, {label: wanted}, start, end)
+    if end_us is None:
+        picked = ops.select_series(samples, SELECT_METRIC, {label: wanted})
+    else:
+        end = F.timestamp_micros(F.lit(end_us))
+        start = F.timestamp_micros(F.lit(end_us - SELECT_RANGE_S * 1_000_000))
+        picked = ops.select_series(samples, SELECT_METRIC, {label: wanted}, start, end)
     distinct = picked.select(ops.series_key().alias("_series"), F.col("labels")["instance"].alias("instance"),
                              F.col("labels")["cpu"].alias("cpu"), "ts", "value").distinct()
     return distinct.select("instance", "cpu", "ts", "value")

@@ -10,8 +10,6 @@ folded in, never dropped.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +49,20 @@ class SampleStream:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.samples_log.write(batch, batch_id)
         changed = self.spark.read.parquet(f"{self.samples_log.path}/{BATCH_COL}={batch_id}")
-        span = changed.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        span = changed.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
         if span["lo"] is None:
             return
         # A sample at ts can change steps in [ts, ts + lookback]; those steps read samples back to
         # one lookback before them.  Only the touched nodes and that time range are recomputed.
-        reach = dt.timedelta(seconds=ops.LOOKBACK_S)
-        lo, hi = span["lo"] - reach - dt.timedelta(seconds=ops.RATE_WINDOW_S), span["hi"] + reach
+        reach = ops.LOOKBACK_S * 1_000_000
+        lo = F.timestamp_micros(F.lit(span["lo"] - reach - ops.RATE_WINDOW_S * 1_000_000))
+        hi = F.timestamp_micros(F.lit(span["hi"] + reach))
         nodes = changed.select("instance").distinct()
         bounds = ops.step_bounds(self.samples_log.read(self.spark).select("ts"))
-        nearby = (self.clean().filter((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+        nearby = (self.clean().filter((F.col("ts") > lo) & (F.col("ts") <= hi))
                   .join(nodes, "instance", "left_semi"))
         report = utilisation_from_clean(nearby, bounds)
-        report = report.filter((F.col("step") >= F.lit(span["lo"])) & (F.col("step") <= F.lit(span["hi"] + reach)))
+        report = report.filter((F.col("step") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("step") <= hi))
         self.report_log.write(report, batch_id)
 
     def run(self, timeout_s: float | None = None):
