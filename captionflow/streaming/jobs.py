@@ -168,10 +168,10 @@ class UploadStream:
         if self.settle_s is None:
             return
         files = self.files()
-        newest = files.agg(F.max("received_at").alias("_newest")).first()["_newest"]
-        if newest is None:
+        newest_us = files.agg(F.unix_micros(F.max("received_at")).alias("_newest")).first()["_newest"]
+        if newest_us is None:
             return
-        cutoff = F.lit(newest) - F.expr(f"INTERVAL {int(self.settle_s)} SECONDS")
+        cutoff = F.timestamp_micros(F.lit(newest_us - int(self.settle_s) * 1_000_000))
         whole = (files.groupBy("job_id").agg(F.max("received_at").alias("_last"))
                  .filter(F.col("_last") <= cutoff).select("job_id"))
         self._register(whole, batch_id)
