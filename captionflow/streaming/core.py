@@ -50,9 +50,12 @@ class BatchLog:
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def write(self, rows: DataFrame, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
+        """Write one batch; ``sort_by`` orders rows inside files so readers filtering on it skip row groups."""
+        rows = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:
