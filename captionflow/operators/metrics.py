@@ -80,10 +80,42 @@ def _with_bounds(rows: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
     return rows.withColumns({"_t0": F.lit(bounds[0]).cast("bigint"), "_t1": F.lit(bounds[1]).cast("bigint")})
 
 
+# Length of the time chunks a series is cut into for neighbour lookups (one hour).
+CHUNK_US = 3600 * _US
+
+
+def with_neighbours(rows: DataFrame, keys: tuple[str, ...] = ("series",), value_col: str | None = "value",
+                    chunk_us: int = CHUNK_US) -> DataFrame:
+    """Add ``prev_ts``, ``prev_value`` and ``next_ts``: the neighbours of each row in ts order within ``keys``.
+
+    ``ts`` must be unique within ``keys``.  Rows are cut into hourly chunks, so
+    the lag/lead windows run per (key, chunk) and one long or hot series is
+    spread over many tasks; the neighbours across chunk edges come from a
+    small table of each chunk's first and last row, ordered per key.
+    """
+    key_cols = list(keys)
+    val = F.col(value_col) if value_col else F.lit(None).cast("double")
+    chunked = rows.withColumn("_chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_us)).cast("bigint"))
+    inside = Window.partitionBy(*key_cols, "_chunk").orderBy("ts")
+    chunked = chunked.withColumns({"_lag_ts": F.lag("ts").over(inside), "_lag_v": F.lag(val).over(inside),
+                                   "_lead_ts": F.lead("ts").over(inside)})
+    edges = chunked.groupBy(*key_cols, "_chunk").agg(
+        F.min(F.struct(F.col("ts"), val.alias("v"))).alias("_first"),
+        F.max(F.struct(F.col("ts"), val.alias("v"))).alias("_last"))
+    across = Window.partitionBy(*key_cols).orderBy("_chunk")
+    edges = edges.select(*key_cols, "_chunk", F.lag("_last").over(across).alias("_before"),
+                         F.lead("_first").over(across).alias("_after"))
+    joined = chunked.join(edges, [*key_cols, "_chunk"])
+    return joined.withColumns({
+        "prev_ts": F.coalesce("_lag_ts", "_before.ts"),
+        "prev_value": F.when(F.col("_lag_ts").isNotNull(), F.col("_lag_v")).otherwise(F.col("_before.v")),
+        "next_ts": F.coalesce("_lead_ts", "_after.ts"),
+    }).drop("_chunk", "_lag_ts", "_lag_v", "_lead_ts", "_before", "_after")
+
+
 def with_previous(series_rows: DataFrame) -> DataFrame:
     """Add the previous sample's ts and value within each series."""
-    w = Window.partitionBy("series").orderBy("ts")
-    return series_rows.withColumns({"prev_ts": F.lag("ts").over(w), "prev_value": F.lag("value").over(w)})
+    return with_neighbours(series_rows).drop("next_ts")
 
 
 def counter_rate(clean: DataFrame, bounds: tuple[int, int] | None, step_s: int = DEFAULT_STEP_S,
@@ -149,8 +181,8 @@ def align_samples(clean: DataFrame, bounds: tuple[int, int] | None, step_s: int
     answer no step are dropped before the steps are generated.
     """
     step, look = step_s * _US, lookback_s * _US
-    w = Window.partitionBy("series").orderBy("ts")
-    rows = _with_bounds(clean.withColumn("_next", F.unix_micros(F.lead("ts").over(w))), bounds)
+    neighbours = with_neighbours(clean).drop("prev_ts", "prev_value")
+    rows = _with_bounds(neighbours.withColumn("_next", F.unix_micros("next_ts")), bounds)
     ts = F.unix_micros("ts")
     end = F.least(F.coalesce(F.col("_next"), ts + F.lit(look)), ts + F.lit(look)) - F.lit(1)
     lo = F.greatest((F.ceil(ts / F.lit(step)) * F.lit(step)).cast("bigint"), F.col("_t0"))
@@ -207,8 +239,8 @@ def cpu_mode_share(clean_counters: DataFrame) -> DataFrame:
 def scrape_gaps(samples: DataFrame, interval_s: float = SCRAPE_INTERVAL_S) -> DataFrame:
     """Stretches longer than 1.5 scrape intervals in which an instance reported nothing."""
     times = samples.select(F.col("labels")["instance"].alias("instance"), "ts").distinct()
-    w = Window.partitionBy("instance").orderBy("ts")
-    pairs = times.select("instance", F.lag("ts").over(w).alias("gap_start"), F.col("ts").alias("gap_end"))
+    pairs = with_neighbours(times, ("instance",), None).select(
+        "instance", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"))
     seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(float(_US))
     gaps = pairs.filter(F.col("gap_start").isNotNull()).withColumn("seconds", seconds.cast("double"))
     gaps = gaps.filter(F.col("seconds") > F.lit(1.5 * interval_s))

@@ -82,3 +82,13 @@ def test_resets_and_mode_share(spark, cpu_samples):
     assert resets["b"] == (4, 1)
     share = {(r.instance, r.mode): r.seconds for r in ops.cpu_mode_share(clean).collect()}
     assert share[("b", "idle")] == pytest.approx(10 + 5 + 10)
+
+
+def test_neighbours_do_not_depend_on_chunking(spark, odd):
+    clean = ops.dedupe_samples(spark.read.parquet(f"{odd}/node_samples.parquet"))
+
+    def neighbours(chunk_us):
+        got = ops.with_neighbours(clean, chunk_us=chunk_us).select("series", "ts", "prev_ts", "prev_value", "next_ts")
+        return sorted(tuple(r) for r in got.collect())
+
+    assert neighbours(7_000_000) == neighbours(10 ** 15)
