@@ -71,7 +71,7 @@ FROM j
 """
 
 # Items of admitted jobs, without the safe file name (DuckDB has no NFKD).
-_ITEMS_SQL = f"""
+ITEMS_WITHOUT_NAMES_SQL = f"""
 SELECT job_id, (row_number() OVER (PARTITION BY job_id ORDER BY position) - 1)::INT AS ordinal, position
 FROM (SELECT *, {_OUTCOME_SQL} AS outcome FROM upload_files)
 WHERE outcome = 'accepted' AND job_id IN (SELECT job_id FROM ({ADMIT_JOBS_SQL}) WHERE admitted)
@@ -83,9 +83,9 @@ SELECT job_id, ordinal, arg_min(result, (finished_at, result)) AS result, min(fi
 FROM job_results GROUP BY job_id, ordinal
 """
 
-_MERGED_SQL = f"""
+MERGED_WITHOUT_NAMES_SQL = f"""
 SELECT i.job_id, i.ordinal, i.position, r.result, r.finished_at
-FROM ({_ITEMS_SQL}) i LEFT JOIN ({_FIRST_RESULTS_SQL}) r USING (job_id, ordinal)
+FROM ({ITEMS_WITHOUT_NAMES_SQL}) i LEFT JOIN ({_FIRST_RESULTS_SQL}) r USING (job_id, ordinal)
 """
 
 
@@ -115,7 +115,7 @@ SELECT job_id, count(*) AS total, count(finished_at) AS done,
   (CASE WHEN count(finished_at) = count(*) THEN 100
         ELSE floor(count(finished_at)::DOUBLE / count(*)::DOUBLE * 100) END)::INT AS progress,
   CASE WHEN count(finished_at) = count(*) THEN 'complete' ELSE 'processing' END AS status
-FROM ({_MERGED_SQL}) GROUP BY job_id
+FROM ({MERGED_WITHOUT_NAMES_SQL}) GROUP BY job_id
 """
 
 
@@ -128,7 +128,7 @@ RESULT_STATE_SQL = f"""
 SELECT job_id, ordinal, result,
   CASE WHEN result IS NULL OR result = '' THEN 'pending' WHEN starts_with(result, 'ERROR:') THEN 'error'
        ELSE 'caption' END AS state
-FROM ({_MERGED_SQL})
+FROM ({MERGED_WITHOUT_NAMES_SQL})
 """
 
 
@@ -143,7 +143,7 @@ def job_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 JOB_TURNAROUND_SQL = f"""
-WITH m AS ({_MERGED_SQL}), r AS (SELECT job_id, min(received_at) AS received FROM upload_files GROUP BY job_id)
+WITH m AS ({MERGED_WITHOUT_NAMES_SQL}), r AS (SELECT job_id, min(received_at) AS received FROM upload_files GROUP BY job_id)
 SELECT job_id, received, min(finished_at) AS first_result, max(finished_at) AS last_result,
   bool_and(finished_at IS NOT NULL) AS complete,
   CASE WHEN bool_and(finished_at IS NOT NULL) THEN (epoch_us(max(finished_at)) - epoch_us(received)) / 1e6 END
@@ -163,7 +163,7 @@ def lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 LOOKUP_JOB_SQL = f"""
 WITH ids AS (SELECT job_id FROM upload_files UNION SELECT job_id FROM job_results),
 a AS (SELECT job_id FROM ({ADMIT_JOBS_SQL}) WHERE admitted),
-i AS (SELECT job_id, count(*) AS n FROM ({_ITEMS_SQL}) GROUP BY job_id),
+i AS (SELECT job_id, count(*) AS n FROM ({ITEMS_WITHOUT_NAMES_SQL}) GROUP BY job_id),
 r AS (SELECT job_id, count(*) AS n FROM job_results GROUP BY job_id)
 SELECT ids.job_id, a.job_id IS NOT NULL AS found, coalesce(i.n, 0)::BIGINT AS n_items,
        coalesce(r.n, 0)::BIGINT AS n_results

@@ -70,3 +70,12 @@ def test_job_equals_reference_sql(spark, job, sql, folder):
     from conftest import data_root
     base = os.path.join(data_root(), folder)
     assert_matches(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_items_and_merge_equal_sql_apart_from_safe_names(spark, folder):
+    import os
+    from conftest import data_root
+    base = os.path.join(data_root(), folder)
+    assert_matches(jobs.register_job(spark, base).drop("filename"), jobs.ITEMS_WITHOUT_NAMES_SQL, base)
+    assert_matches(jobs.merge_job_results(spark, base).drop("filename"), jobs.MERGED_WITHOUT_NAMES_SQL, base)
