@@ -257,3 +257,34 @@ def host_of_instance(instance: str | Column = "instance") -> Column:
     """The host part of an ``host:port`` instance label (text before the last ':')."""
     c = F.col(instance) if isinstance(instance, str) else instance
     return F.when(F.instr(c, ":") > 0, F.regexp_extract(c, r"^(.*):[^:]*$", 1)).otherwise(c)
+
+
+def node_reboots(clean_counters: DataFrame) -> DataFrame:
+    """Reboot times of each instance: scrape times at which any of its CPU counters fell.
+
+    Output: ``instance, reboot_at, series_reset`` (how many counter series fell at that time).
+    """
+    rows = with_previous(clean_counters)
+    resets = rows.filter(F.col("value") < F.col("prev_value"))
+    return resets.groupBy("instance", F.col("ts").alias("reboot_at")).agg(
+        F.count(F.lit(1)).alias("series_reset"))
+
+
+def tasks_in_flight(reboots: DataFrame, task_rows: DataFrame) -> DataFrame:
+    """For each reboot, the tasks on that host submitted before it and not finished before it.
+
+    Joins on the host (an equi-join; reboots are few per host) and keeps tasks
+    with ``submitted_at <= reboot_at`` and no finish before it.
+    """
+    hosts = reboots.withColumn("host", host_of_instance("instance"))
+    tasks = task_rows.filter(F.col("worker").isNotNull()).select(
+        F.col("worker").alias("host"), "run_id", "submitted_at", "finished_at")
+    hit = hosts.join(tasks, "host").filter(
+        (F.col("submitted_at") <= F.col("reboot_at"))
+        & (F.col("finished_at").isNull() | (F.col("finished_at") > F.col("reboot_at"))))
+    per_reboot = hit.groupBy("instance", "reboot_at").agg(
+        F.count(F.lit(1)).alias("tasks_in_flight"), F.array_sort(F.collect_set("run_id")).alias("runs"))
+    return (reboots.join(per_reboot, ["instance", "reboot_at"], "left")
+            .select("instance", "reboot_at", "series_reset",
+                    F.coalesce("tasks_in_flight", F.lit(0)).cast("bigint").alias("tasks_in_flight"),
+                    F.coalesce("runs", F.array().cast("array<string>")).alias("runs")))

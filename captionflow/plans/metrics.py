@@ -263,3 +263,27 @@ t AS (SELECT worker AS host, date_trunc('minute', finished_at) AS minute, count(
         AND NOT contains(result, 'ERROR') AND worker IS NOT NULL GROUP BY ALL)
 SELECT m.host, m.minute, m.cpu_pct, coalesce(t.n, 0)::BIGINT AS successes FROM m LEFT JOIN t USING (host, minute)
 """
+
+
+def node_reboots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per node, reboot times inferred from CPU counter resets, with the tasks and runs in flight at each."""
+    clean = _clean(_samples(spark, base_dir), ops.CPU_METRIC)
+    tasks = run_ops.tasks(spark.read.parquet(table_path(base_dir, "run_log")))
+    return ops.tasks_in_flight(ops.node_reboots(clean), tasks)
+
+
+NODE_REBOOTS_SQL = f"""
+WITH c AS (SELECT *, lag(value) OVER (PARTITION BY series ORDER BY ts) AS pv FROM ({_CLEAN_SQL})
+           WHERE metric = 'node_cpu_seconds_total'),
+r AS (SELECT instance, ts AS reboot_at, count(*) AS series_reset FROM c WHERE value < pv GROUP BY instance, ts),
+h AS (SELECT *, CASE WHEN contains(instance, ':') THEN regexp_extract(instance, '^(.*):[^:]*$', 1)
+                     ELSE instance END AS host FROM r),
+t AS (SELECT * FROM ({TASKS_SQL}) WHERE worker IS NOT NULL),
+f AS (SELECT h.instance, h.reboot_at, count(*) AS n, list_sort(list(DISTINCT t.run_id)) AS runs
+      FROM h JOIN t ON t.worker = h.host AND t.submitted_at <= h.reboot_at
+                   AND (t.finished_at IS NULL OR t.finished_at > h.reboot_at)
+      GROUP BY h.instance, h.reboot_at)
+SELECT r.instance, r.reboot_at, r.series_reset, coalesce(f.n, 0)::BIGINT AS tasks_in_flight,
+       coalesce(f.runs, []::VARCHAR[]) AS runs
+FROM r LEFT JOIN f USING (instance, reboot_at)
+"""

@@ -60,6 +60,7 @@ CASES = [
     (metrics.scrape_gaps, metrics.SCRAPE_GAPS_SQL),
     (metrics.cpu_mode_share, metrics.CPU_MODE_SHARE_SQL),
     (metrics.cpu_vs_throughput, metrics.CPU_VS_THROUGHPUT_SQL),
+    (metrics.node_reboots, metrics.NODE_REBOOTS_SQL),
 ]
 
 
