@@ -293,3 +293,37 @@ w AS (SELECT run_id, worker, count(*) AS finished, count_if(class = 'success') A
 SELECT run_id, worker, finished, success, mean_latency_s, CASE WHEN span <> 0 THEN success / span END AS images_per_s
 FROM w
 """
+
+
+def cache_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: tasks served from their worker's cache and the bytes that saved, against tasks whose
+    entry was written on that worker during the task (downloaded), with those bytes."""
+    t = _tasks(spark, base_dir)
+    cache = spark.read.parquet(table_path(base_dir, "image_cache")).select(
+        F.col("node").alias("worker"), "cache_key", "written_at", F.length("content").cast("bigint").alias("_bytes"))
+    iid = image_id(strip_text("url"))
+    keyed = (t.filter(F.col("worker").isNotNull())
+             .withColumn("cache_key", F.when(iid != F.lit(""), F.concat(iid, F.lit(".jpg")))))
+    joined = keyed.join(cache, ["worker", "cache_key"], "left")
+    hit = F.col("written_at") < F.col("submitted_at")
+    fetched = (F.col("written_at") >= F.col("submitted_at")) & (
+        F.col("finished_at").isNull() | (F.col("written_at") <= F.col("finished_at")))
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(hit).alias("hits"),
+        F.coalesce(F.sum(F.when(hit, F.col("_bytes"))), F.lit(0)).cast("bigint").alias("hit_bytes"),
+        F.count_if(fetched).alias("downloads"),
+        F.coalesce(F.sum(F.when(fetched, F.col("_bytes"))), F.lit(0)).cast("bigint").alias("download_bytes"))
+
+
+CACHE_SAVINGS_SQL = f"""
+WITH t AS (SELECT *, {image_id_sql(strip_sql('url'))} AS iid FROM ({TASKS_SQL}) WHERE worker IS NOT NULL),
+j AS (SELECT t.run_id, t.submitted_at, t.finished_at, c.written_at, octet_length(c.content)::BIGINT AS b
+      FROM t LEFT JOIN image_cache c ON c.node = t.worker AND t.iid <> '' AND c.cache_key = t.iid || '.jpg')
+SELECT run_id, count(*) AS tasks, count_if(written_at < submitted_at) AS hits,
+       coalesce(sum(b) FILTER (WHERE written_at < submitted_at), 0)::BIGINT AS hit_bytes,
+       count_if(written_at >= submitted_at AND (finished_at IS NULL OR written_at <= finished_at)) AS downloads,
+       coalesce(sum(b) FILTER (WHERE written_at >= submitted_at AND (finished_at IS NULL OR written_at <= finished_at)),
+                0)::BIGINT AS download_bytes
+FROM j GROUP BY run_id
+"""

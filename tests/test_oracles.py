@@ -38,6 +38,7 @@ CASES = [
     (runs.render_result, runs.RENDER_RESULT_SQL),
     (runs.run_cache_hits, runs.RUN_CACHE_HITS_SQL),
     (runs.worker_throughput, runs.WORKER_THROUGHPUT_SQL),
+    (runs.cache_savings, runs.CACHE_SAVINGS_SQL),
     (cache.cache_lookup, cache.CACHE_LOOKUP_SQL),
     (cache.cache_collisions, cache.CACHE_COLLISIONS_SQL),
     (cache.consolidate_cache, cache.CONSOLIDATE_CACHE_SQL),
