@@ -6,7 +6,7 @@ constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import image_id, parse_batch_result, parse_upload_result, render_upload_text, strip_text
@@ -327,3 +327,33 @@ SELECT run_id, count(*) AS tasks, count_if(written_at < submitted_at) AS hits,
                 0)::BIGINT AS download_bytes
 FROM j GROUP BY run_id
 """
+
+
+# Words reported per run by the caption vocabulary.
+VOCABULARY_TOP = 10
+
+
+def caption_vocabulary(spark: SparkSession, base_dir: str, top: int = VOCABULARY_TOP) -> DataFrame:
+    """Per run, the ``top`` most frequent words of successful captions (ties by word), with their counts.
+
+    Words are maximal runs of letters, lower-cased.  Counting is a partial
+    aggregate per (run, word); the ranking window runs per run over its
+    distinct words, which the language bounds.
+    """
+    t = ops.classified(_tasks(spark, base_dir)).filter(F.col("class") == "success")
+    words = t.select("run_id", F.explode(F.split(F.lower("result"), "[^a-z]+")).alias("word"))
+    counts = words.filter(F.col("word") != "").groupBy("run_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("n"), "word"))
+    return (counts.withColumn("rank", rank).filter(F.col("rank") <= top)
+            .select("run_id", F.col("rank").cast("int").alias("rank"), "word", "n"))
+
+
+CAPTION_VOCABULARY_SQL = f"""
+WITH t AS (SELECT run_id, result FROM ({TASKS_SQL})
+           WHERE finished_at IS NOT NULL AND result IS NOT NULL AND result <> 'URL Unavailable'
+             AND NOT contains(result, 'ERROR')),
+w AS (SELECT run_id, unnest(regexp_split_to_array(lower(result), '[^a-z]+')) AS word FROM t),
+c AS (SELECT run_id, word, count(*) AS n FROM w WHERE word <> '' GROUP BY run_id, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, word) AS rank FROM c)
+SELECT run_id, rank::INT AS rank, word, n FROM r WHERE rank <= {VOCABULARY_TOP}
+"""

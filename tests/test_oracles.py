@@ -39,6 +39,7 @@ CASES = [
     (runs.run_cache_hits, runs.RUN_CACHE_HITS_SQL),
     (runs.worker_throughput, runs.WORKER_THROUGHPUT_SQL),
     (runs.cache_savings, runs.CACHE_SAVINGS_SQL),
+    (runs.caption_vocabulary, runs.CAPTION_VOCABULARY_SQL),
     (cache.cache_lookup, cache.CACHE_LOOKUP_SQL),
     (cache.cache_collisions, cache.CACHE_COLLISIONS_SQL),
     (cache.consolidate_cache, cache.CONSOLIDATE_CACHE_SQL),
