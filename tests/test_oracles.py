@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from captionflow.plans import cache, captioning, jobs, manifest, metrics, runs
@@ -69,16 +71,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_equals_reference_sql(spark, job, sql, folder):
-    import os
-    from conftest import data_root
-    base = os.path.join(data_root(), folder)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, base), sql, base)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_items_and_merge_equal_sql_apart_from_safe_names(spark, folder):
-    import os
-    from conftest import data_root
-    base = os.path.join(data_root(), folder)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(jobs.register_job(spark, base).drop("filename"), jobs.ITEMS_WITHOUT_NAMES_SQL, base)
     assert_matches(jobs.merge_job_results(spark, base).drop("filename"), jobs.MERGED_WITHOUT_NAMES_SQL, base)
