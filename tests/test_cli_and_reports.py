@@ -68,3 +68,12 @@ def test_approx_distinct_within_five_percent(spark, sf001, odd):
         assert set(got) == set(exact)
         for shard, n in exact.items():
             assert abs(got[shard] - n) <= 0.05 * n
+
+
+def test_utilisation_report_command_writes_the_report(spark, sf001, scratch):
+    from captionflow.plans import metrics
+    out = os.path.join(scratch, "utilisation")
+    assert cli.main(["utilisation-report", "--tables", sf001, "--output", out]) == 0
+    written = {tuple(r) for r in spark.read.parquet(out).collect()}
+    expected = {tuple(r) for r in metrics.utilisation_report(spark, sf001).collect()}
+    assert written == expected
