@@ -43,10 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
     one gets a fresh temporary folder, which is then set as its checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if root:
+        if not context_dir:
+            # Set at run time only: register it so DataFrame.checkpoint() can use it.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
