@@ -43,20 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
     one gets a fresh temporary folder, which is then set as its checkpoint dir.
     """
-    context_dir = spark.sparkContext.getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or spark.sparkContext.getCheckpointDir()
     if root:
-        if not context_dir:
-            # Set at run time only: register it so DataFrame.checkpoint() can use it.
-            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; captionflow needs a shared folder for "
                            "checkpoints and intermediate tables")
+    # spark.checkpoint.dir is a static setting, so a local session without one
+    # registers a new temporary folder with its context instead.
     root = tempfile.mkdtemp(prefix="captionflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -22,10 +22,8 @@ def spark():
     session = build_session("local[8]", app_name="captionflow-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="captionflow-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="captionflow-tests-"))
     yield session
     session.stop()
 
