@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from captionflow.llm.logistic import fit_softmax
 from captionflow.session import table_path
 
-CONTENT_SIZE = 1024
+CONTENT_SIZE = 512
 HASHED_VALUES = 64
 # Trigrams of usual text that are added to each document, so that a short one isn't judged by a few words.
 PRIOR_TRIGRAMS = 100
 # Documents, labelled and unlabelled, that the models are fitted on.
-SAMPLE_LABELLED = 6_000
-SAMPLE_UNLABELLED = 6_000
+SAMPLE_LABELLED = 4_000
+SAMPLE_UNLABELLED = 4_000
 ROUNDS = 3
 # In a round, a view labels this share of the unlabelled documents, if it is sure enough.
 TAUGHT_SHARE = 0.1
