@@ -30,13 +30,11 @@ def build_manifest_command(spark, meta_dir: str, url_col: str, output: str, coun
     """Read every shard, keep the first ``count`` distinct non-blank URLs, write them stripped, one per line.
 
     Returns the loaded, non-blank, distinct and selected counts; warns when
-    fewer than ``count`` distinct URLs exist.  The url column is stored once
-    (a checkpoint in the shared folder) and read by both the counts and the
-    manifest, so the shards are read once.
+    fewer than ``count`` distinct URLs exist.
     """
     if count < 0:
         raise ValueError(f"--count must be >= 0, got {count}")
-    rows = read_url_shards(spark, meta_dir, url_col).checkpoint(eager=True)
+    rows = read_url_shards(spark, meta_dir, url_col)
     stats = mf.manifest_stats(rows, count).first().asDict()
     manifest = mf.build_manifest(rows, count)
     write_url_list(manifest, output, order_col="ord", value_col="url", mode="ignore" if skip_existing else "overwrite")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import image_id, is_not_blank, strip_text
@@ -53,15 +53,13 @@ def first_occurrences(rows: DataFrame, strip_first: bool = False) -> DataFrame:
     return first.select("url", *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
-def build_manifest(rows: DataFrame, n: int = DEFAULT_MANIFEST_SIZE, strip_first: bool = False,
-                   small_limit: int = 100_000) -> DataFrame:
+def build_manifest(rows: DataFrame, n: int = DEFAULT_MANIFEST_SIZE, strip_first: bool = False) -> DataFrame:
     """The manifest: first ``n`` distinct non-blank URLs in input order, stripped: ``ord, url``.
 
     ``rows`` carry ``shard, shard_row, image_key, url`` (unnumbered shard rows)
     or ``ord, url`` (numbered rows).  Distinct runs on the raw text, so two URLs
     differing only in outer white space both appear, with equal stripped text.
-    Only distinct URLs are numbered: by a per-partition top-n for small ``n``,
-    else by cell-wise positions, never in one task.
+    Only distinct URLs are numbered, cell by cell and never in one task.
     """
     if n is None or n < 0:
         raise ValueError(f"manifest size must be >= 0, got {n!r}")
@@ -69,12 +67,7 @@ def build_manifest(rows: DataFrame, n: int = DEFAULT_MANIFEST_SIZE, strip_first:
         kept = take_first(distinct_urls(rows, strip_first).select("url", "first_ord"), "first_ord", n, "ord")
         return kept.select("ord", strip_text("url").alias("url"))
     firsts = first_occurrences(rows, strip_first)
-    if n <= small_limit:
-        top = firsts.orderBy(*ORDER_COLUMNS).limit(n)
-        ranked = top.withColumn("ord", (F.row_number().over(Window.orderBy(*ORDER_COLUMNS)) - 1).cast("bigint"))
-    else:
-        ranked = assign_positions(firsts, ["shard", block_of("shard_row")], ["shard_row", "image_key"], "ord")
-        ranked = ranked.filter(F.col("ord") < F.lit(n))
+    ranked = assign_positions(firsts, ["shard", block_of("shard_row")], ["shard_row", "image_key"], "ord", first=n)
     return ranked.select("ord", strip_text("url").alias("url"))
 
 

@@ -28,9 +28,12 @@ def block_of(col: str | Column, bits: int = DEFAULT_BLOCK_BITS) -> Column:
 
 
 def assign_positions(df: DataFrame, cell_cols: Sequence[str | Column], order_cols: Sequence[str | Column],
-                     out_col: str) -> DataFrame:
+                     out_col: str, first: int | None = None) -> DataFrame:
     """Add ``out_col``: 0-based position of each row in the order (cells, order_cols).
 
+    With ``first``, only the rows at positions below it are kept; cells that
+    start beyond it are dropped before any row is numbered.
+
     ``cell_cols`` must be a prefix of the total order that cuts the rows into
     cells of bounded size, for example ``[shard, shard_row >> 16]``; the order
     within a cell comes from ``order_cols`` and must be total.
@@ -58,31 +61,28 @@ def assign_positions(df: DataFrame, cell_cols: Sequence[str | Column], order_col
     offsets = sizes.join(totals, group).select(
         *cell_names, (F.col("_g_off") + F.col("_in_group")).alias("_cell_offset"))
     within = Window.partitionBy(*cell_names).orderBy(*order_cols)
-    numbered = with_cell.withColumn("_cell_rank", F.row_number().over(within) - F.lit(1))
-    return (numbered.join(offsets, cell_names)
-            .withColumn(out_col, (F.col("_cell_offset") + F.col("_cell_rank")).cast("bigint"))
+    if first is None:
+        numbered = with_cell.withColumn("_cell_rank", F.row_number().over(within) - F.lit(1)).join(offsets, cell_names)
+    else:
+        started = with_cell.join(offsets.filter(F.col("_cell_offset") < F.lit(first)), cell_names)
+        numbered = started.withColumn("_cell_rank", F.row_number().over(within) - F.lit(1)).filter(
+            F.col("_cell_offset") + F.col("_cell_rank") < F.lit(first))
+    return (numbered.withColumn(out_col, (F.col("_cell_offset") + F.col("_cell_rank")).cast("bigint"))
             .drop(*cell_names, "_cell_offset", "_cell_rank"))
 
 
-def positions_by_key(df: DataFrame, key: str, out_col: str, bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
-    """0-based position by a unique, non-negative BIGINT key."""
-    return assign_positions(df, [block_of(key, bits)], [key], out_col)
+def positions_by_key(df: DataFrame, key: str, out_col: str, bits: int = DEFAULT_BLOCK_BITS,
+                     first: int | None = None) -> DataFrame:
+    """0-based position by a unique, non-negative BIGINT key; with ``first``, only of that many rows."""
+    return assign_positions(df, [block_of(key, bits)], [key], out_col, first)
 
 
-def take_first(df: DataFrame, order_col: str, n: int, rank_col: str = "rank",
-               small_limit: int = 100_000) -> DataFrame:
+def take_first(df: DataFrame, order_col: str, n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by a unique BIGINT ``order_col``, with their 0-based rank.
 
-    Small ``n`` plans as a per-partition top-n (``TakeOrderedAndProject``), whose
-    final merge holds at most ``n`` rows per input partition.  Large ``n`` ranks
-    every row with :func:`positions_by_key` and keeps ranks below ``n``, so no
-    task ever holds the whole selection.
+    Cells of the order key that start beyond the first ``n`` rows are dropped
+    before any row is numbered, and no task holds the whole selection.
     """
     if n is None or n < 0:
         raise ValueError(f"the number of rows to keep must be >= 0, got {n!r}")
-    if n == 0:
-        return positions_by_key(df, order_col, rank_col).limit(0)
-    if n <= small_limit:
-        top = df.orderBy(order_col).limit(n)
-        return top.withColumn(rank_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))
-    return positions_by_key(df, order_col, rank_col).filter(F.col(rank_col) < F.lit(n))
+    return positions_by_key(df, order_col, rank_col, first=n)

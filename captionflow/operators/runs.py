@@ -97,7 +97,9 @@ def run_progress(task_rows: DataFrame, interval_s: int = PROGRESS_INTERVAL_S) ->
     t = t.join(start, "run_id")
     t = t.withColumns({
         "_sb": F.floor((micros("submitted_at") - micros("_start")) / step).cast("bigint"),
-        "_fb": F.floor((micros("finished_at") - micros("_start")) / step).cast("bigint"),
+        # A finish before the first submission counts from the first bucket on.
+        "_fb": F.when(F.col("finished_at").isNotNull(), F.greatest(
+            F.floor((micros("finished_at") - micros("_start")) / step).cast("bigint"), F.lit(0).cast("bigint"))),
     })
     last = t.groupBy("run_id").agg(F.greatest(F.max("_sb"), F.max("_fb")).alias("_last"))
     buckets = last.select("run_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("bucket"))

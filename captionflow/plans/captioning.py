@@ -29,7 +29,7 @@ from ..operators import runs as run_ops
 from ..operators.captioning import blip_factory, caption_images
 from ..operators.fetch import Transport, fetch_urls, requests_transport, validate_urls
 from ..sinks.csv import write_captions_csv
-from ..session import table_path
+from ..session import path_exists, table_path
 from ..sinks.tables import append_new_keys
 from .sql import strip_sql
 
@@ -51,10 +51,9 @@ def cache_key_for(key: str) -> Callable[[], F.Column]:
 
 def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
     """The shared cache table (``cache_key, content, written_at``); empty if it does not exist yet."""
-    try:
-        return spark.read.parquet(cache_path).select("cache_key", "content", "written_at")
-    except Exception:  # no cache written yet
+    if not path_exists(spark, cache_path):
         return spark.createDataFrame([], CACHE_SCHEMA)
+    return spark.read.parquet(cache_path).select("cache_key", "content", "written_at")
 
 
 def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir: str,
@@ -129,10 +128,8 @@ def run_captioning(spark: SparkSession, manifest: DataFrame, cache_path: str, ru
     """
     run_dir = run_dir.rstrip("/")
     lines = manifest.select("ord", "url")
-    try:
-        done = spark.read.parquet(f"{run_dir}/results").select("ord")
-    except Exception:  # a new run
-        done = None
+    stored_path = f"{run_dir}/results"
+    done = spark.read.parquet(stored_path).select("ord") if path_exists(spark, stored_path) else None
     if done is not None:
         lines = lines.join(done, "ord", "left_anti")
     if done is None or not lines.isEmpty():

@@ -198,7 +198,7 @@ SELECT form, count(*) AS n_variants, sum(n)::BIGINT AS n_rows FROM g GROUP BY fo
 
 def approx_distinct_urls(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-blank raw URLs per shard and overall (shard NULL)."""
-    rows = _meta(spark, base_dir).select("shard", "url").filter(is_not_blank("url"))
+    rows = _meta(spark, base_dir).select("shard", F.when(is_not_blank("url"), F.col("url")).alias("url"))
     return (rows.rollup("shard")
             .agg(F.approx_count_distinct("url", rsd).cast("double").alias("estimate")))
 

@@ -341,7 +341,7 @@ def caption_vocabulary(spark: SparkSession, base_dir: str, top: int = VOCABULARY
     distinct words, which the language bounds.
     """
     t = ops.classified(_tasks(spark, base_dir)).filter(F.col("class") == "success")
-    words = t.select("run_id", F.explode(F.split(F.lower("result"), "[^a-z]+")).alias("word"))
+    words = t.select("run_id", F.explode(F.split(F.lower("result"), r"\P{L}+")).alias("word"))
     counts = words.filter(F.col("word") != "").groupBy("run_id", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("n"), "word"))
     return (counts.withColumn("rank", rank).filter(F.col("rank") <= top)
@@ -352,7 +352,7 @@ CAPTION_VOCABULARY_SQL = f"""
 WITH t AS (SELECT run_id, result FROM ({TASKS_SQL})
            WHERE finished_at IS NOT NULL AND result IS NOT NULL AND result <> 'URL Unavailable'
              AND NOT contains(result, 'ERROR')),
-w AS (SELECT run_id, unnest(regexp_split_to_array(lower(result), '[^a-z]+')) AS word FROM t),
+w AS (SELECT run_id, unnest(regexp_split_to_array(lower(result), '\\P{{L}}+')) AS word FROM t),
 c AS (SELECT run_id, word, count(*) AS n FROM w WHERE word <> '' GROUP BY run_id, word),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, word) AS rank FROM c)
 SELECT run_id, rank::INT AS rank, word, n FROM r WHERE rank <= {VOCABULARY_TOP}

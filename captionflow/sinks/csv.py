@@ -19,5 +19,6 @@ def write_captions_csv(rows: DataFrame, path: str) -> None:
     (ordered.select("run_id", "ImageID", "Caption")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).option("emptyValue", "")
      .partitionBy("run_id").csv(path))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ..session import path_exists
+
 
 def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
@@ -14,10 +16,7 @@ def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     again adds nothing, so the step can be rerun after a failure.
     """
     spark = rows.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*keys)
-    except Exception:  # the table does not exist yet
-        existing = None
+    existing = spark.read.parquet(path).select(*keys) if path_exists(spark, path) else None
     new = rows if existing is None else rows.join(existing, list(keys), "left_anti")
     new.dropDuplicates(list(keys)).write.mode("append").parquet(path)
 

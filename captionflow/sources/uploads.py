@@ -17,7 +17,6 @@ def read_upload_dirs(spark: SparkSession, root: str) -> DataFrame:
              .select(F.element_at(F.split("path", "/"), -2).alias("job_id"),
                      F.element_at(F.split("path", "/"), -1).alias("filename"),
                      "content", F.col("modificationTime").alias("received_at")))
-    files = files.withColumn("filename", F.url_decode("filename"))
     w = Window.partitionBy("job_id").orderBy("filename")
     return files.select("job_id", (F.row_number().over(w) - F.lit(1)).cast("int").alias("position"),
                         "filename", "content", "received_at")

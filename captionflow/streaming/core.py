@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import path_exists
+
 BATCH_COL = "batch_id"
 
 
@@ -59,7 +61,13 @@ class BatchLog:
          .partitionBy(BATCH_COL).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:
-        return _is_directory(spark, self.path)
+        """Whether any batch has rows; a batch without rows leaves no folder."""
+        return bool(batch_ids(spark, self.path))
+
+    def read_batch(self, spark: SparkSession, batch_id: int, like: DataFrame) -> DataFrame:
+        """The stored rows of one batch; none, with the columns of ``like``, if it had no rows."""
+        path = f"{self.path}/{BATCH_COL}={batch_id}"
+        return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)

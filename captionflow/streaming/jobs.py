@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import jobs as ops
-from ..session import scratch_path, table_path
+from ..session import path_exists, scratch_path, table_path
 from .core import BATCH_COL, BatchLog, batch_ids, run_stream, table_stream
 
 
@@ -79,7 +81,7 @@ class JobResultsStream:
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         changes = changes.withColumn("finished_at", F.timestamp_micros("finished_us")).drop("finished_us")
         self.results_log.write(changes, batch_id)
-        changes = self.spark.read.parquet(f"{self.results_log.path}/{BATCH_COL}={batch_id}").drop(BATCH_COL)
+        changes = self.results_log.read_batch(self.spark, batch_id, changes)
         merged = self.items.join(changes.drop("is_new"), list(ops.ITEM_KEY)).select(
             "job_id", "ordinal", "position", "filename", "result", "finished_at")
         self.item_log.write(merged, batch_id)
@@ -92,7 +94,7 @@ class JobResultsStream:
         self.done_log.write(done.coalesce(1), batch_id)
         touched = new_done.select("job_id")
         totals = self.items.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
-        current = self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={batch_id}").drop(BATCH_COL)
+        current = self.done_log.read_batch(self.spark, batch_id, done)
         progress = (totals.join(touched, "job_id", "left_semi").join(current, "job_id", "left")
                     .select("job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done")))
         self.progress_log.write(ops.progress_columns(progress), batch_id)
@@ -100,7 +102,7 @@ class JobResultsStream:
     def _stored_items(self) -> None:
         """Write the item table once under ``out_dir/items`` so micro-batches read it instead of recomputing it."""
         path = f"{self.out_dir}/items"
-        if not BatchLog(path).exists(self.spark):
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
             self.items.write.mode("overwrite").parquet(path)
         self.items = self.spark.read.parquet(path)
 
@@ -153,19 +155,31 @@ class UploadStream:
         self.settle_s, self.max_files = settle_s, max_files_per_trigger
         self.files_log = BatchLog(f"{self.out_dir}/files")
         self.items_log = BatchLog(f"{self.out_dir}/items")
+        # What finish() registers is kept apart, so a later micro-batch can't replace it.
+        self.final_log = BatchLog(f"{self.out_dir}/final_items")
 
     def files(self) -> DataFrame:
         return self.files_log.read(self.spark).drop(BATCH_COL).dropDuplicates(["job_id", "position"])
 
-    def _register(self, whole_jobs: DataFrame, batch_id: int) -> None:
+    def _register(self, whole_jobs: DataFrame, log: BatchLog, batch_id: int) -> None:
         files = self.files().join(whole_jobs, "job_id", "left_semi")
-        if self.items_log.exists(self.spark):
-            files = files.join(self.items_log.read(self.spark).select("job_id").distinct(), "job_id", "left_anti")
-        self.items_log.write(ops.register_items(files), batch_id)
+        for earlier in (self.items_log, self.final_log):
+            if earlier.exists(self.spark):
+                known = earlier.read(self.spark)
+                if earlier is log:
+                    known = known.filter(F.col(BATCH_COL) != batch_id)
+                files = files.join(known.select("job_id").distinct(), "job_id", "left_anti")
+        log.write(ops.register_items(files), batch_id)
+
+    def registered(self) -> DataFrame | None:
+        """The items registered so far; None if there are none."""
+        logs = [log.read(self.spark).drop(BATCH_COL) for log in (self.items_log, self.final_log)
+                if log.exists(self.spark)]
+        return reduce(DataFrame.unionByName, logs) if logs else None
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.files_log.write(batch, batch_id)
-        if self.settle_s is None:
+        if self.settle_s is None or not self.files_log.exists(self.spark):
             return
         files = self.files()
         newest_us = files.agg(F.unix_micros(F.max("received_at")).alias("_newest")).first()["_newest"]
@@ -174,7 +188,7 @@ class UploadStream:
         cutoff = F.timestamp_micros(F.lit(newest_us - int(self.settle_s) * 1_000_000))
         whole = (files.groupBy("job_id").agg(F.max("received_at").alias("_last"))
                  .filter(F.col("_last") <= cutoff).select("job_id"))
-        self._register(whole, batch_id)
+        self._register(whole, self.items_log, batch_id)
 
     def run(self, timeout_s: float | None = None):
         stream = table_stream(self.spark, self.source, self.max_files)
@@ -185,8 +199,8 @@ class UploadStream:
     def finish(self) -> None:
         """Register every request not registered yet: the stream has ended, so all are whole."""
         if self.files_log.exists(self.spark):
-            last = self.files_log.read(self.spark).agg(F.max(BATCH_COL)).first()[0]
-            self._register(self.files().select("job_id").distinct(), int(last) + 1)
+            finished = batch_ids(self.spark, self.final_log.path)
+            self._register(self.files().select("job_id").distinct(), self.final_log, finished[-1] + 1 if finished else 0)
 
     def items(self) -> DataFrame:
         """Items of every admitted request over all files logged so far."""

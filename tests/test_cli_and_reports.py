@@ -63,6 +63,8 @@ def test_approx_distinct_within_five_percent(spark, sf001, odd):
         keep = meta["url"].map(lambda u: u is not None and u.strip(PY_WHITESPACE) != "")
         kept = meta[keep]
         exact = kept.groupby("shard")["url"].nunique().to_dict()
+        # A shard with only blank URLs still has its row.
+        exact = dict.fromkeys(meta["shard"], 0) | exact
         exact[None] = kept["url"].nunique()
         got = {r.shard: r.estimate for r in manifest.approx_distinct_urls(spark, base).collect()}
         assert set(got) == set(exact)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from captionflow.functions.text import PY_WHITESPACE
 from captionflow.operators import manifest as mf
 from captionflow.operators.ordering import assign_positions, block_of, positions_by_key, take_first
 from captionflow.sinks.text import write_manifest_batches, write_url_list
@@ -59,15 +60,12 @@ def test_positions_do_not_depend_on_partitioning(spark, sf001):
     assert [r[0] for r in base.select("ord").orderBy("ord").collect()] == list(range(len(expected)))
 
 
-def test_take_first_small_and_large_paths_agree(spark):
+def test_take_first_numbers_the_smallest_keys(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id").cast("string").alias("v"))
-    small = take_first(df, "k", 300, "rank", small_limit=1000)
-    large = take_first(df, "k", 300, "rank", small_limit=10)
-    def rows(frame):
-        return sorted((r.rank, r.k) for r in frame.collect())
-
-    assert rows(small) == rows(large)
-    assert [r[0] for r in rows(small)] == list(range(300))
+    keys = sorted(i * 7 % 5003 for i in range(5000))
+    for n in (0, 300, 4999, 9000):
+        got = sorted((r.rank, r.k) for r in take_first(df, "k", n, "rank").collect())
+        assert got == list(enumerate(keys[:n]))
     assert positions_by_key(df, "k", "p").agg(F.max("p")).first()[0] == 4999
 
 
@@ -112,13 +110,13 @@ def test_union_of_separate_shards_keeps_list_order(spark):
         union_shards([spark.createDataFrame([("x",)], "link string")])
 
 
-def test_manifest_small_and_large_paths_agree(spark, odd):
+def test_manifest_of_any_size_holds_the_first_urls(spark, odd):
     from captionflow.sources.shards import read_url_shards
     rows = read_url_shards(spark, f"{odd}/image_meta.parquet")
     numbered = scan_url_shards(spark, f"{odd}/image_meta.parquet").select("ord", "url")
+    raw = [r.url for r in numbered.orderBy("ord").collect() if r.url is not None and r.url.strip(PY_WHITESPACE)]
+    urls = [url.strip(PY_WHITESPACE) for url in dict.fromkeys(raw)]
     for n in (0, 7, 500):
-        small = sorted(tuple(r) for r in mf.build_manifest(rows, n, small_limit=1000).collect())
-        large = sorted(tuple(r) for r in mf.build_manifest(rows, n, small_limit=0).collect())
+        built = sorted(tuple(r) for r in mf.build_manifest(rows, n).collect())
         from_ord = sorted(tuple(r) for r in mf.build_manifest(numbered, n).collect())
-        assert small == large == from_ord
-        assert [r[0] for r in small] == list(range(min(n, len(small))))
+        assert built == from_ord == list(enumerate(urls[:n]))

@@ -79,7 +79,7 @@ def test_upload_stream_registers_whole_requests(spark, odd, scratch):
     job.finish()
     expected = spark_rows(job_ops.register_items(spark.read.parquet(f"{odd}/upload_files.parquet")))
     assert spark_rows(job.items()) == expected
-    assert spark_rows(job.items_log.read(spark).drop("batch_id")) == expected
+    assert spark_rows(job.registered()) == expected
 
 
 def test_sample_stream_with_late_block_equals_batch(spark, odd, scratch):
@@ -118,3 +118,37 @@ def test_sample_stream_updates_match_final_report(spark, odd, scratch):
     last = updates.groupBy("instance", "step").agg({"batch_id": "max"}).withColumnRenamed("max(batch_id)", "batch_id")
     latest = {(r.instance, r.step): rounded(r) for r in updates.join(last, ["instance", "step", "batch_id"]).collect()}
     assert latest == final
+
+
+def test_results_stream_survives_batches_that_change_nothing(spark, sf001, scratch):
+    """Repeats only, results of unknown items only, and an empty file, each followed by a restart."""
+    results = spark.read.parquet(f"{sf001}/job_results.parquet")
+    items = job_ops.register_items(spark.read.parquet(f"{sf001}/upload_files.parquet"))
+    source, out = os.path.join(scratch, "results"), os.path.join(scratch, "out")
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        job = JobResultsStream(spark, source, items, out)
+        job.run()
+        return spark_rows(job.item_table()), spark_rows(job.progress())
+
+    unknown = results.withColumn("job_id", F.concat(F.lit("unknown-"), "job_id"))
+    assert deliver(unknown)[0] == spark_rows(job_ops.merge_results(items, results.limit(0)))
+    merged = job_ops.merge_results(items, results)
+    expected = spark_rows(merged), spark_rows(job_ops.job_progress(merged))
+    assert deliver(results) == expected
+    assert deliver(results) == expected
+    assert deliver(results.limit(0)) == expected
+
+
+def test_settled_uploads_keep_what_finish_registered(spark, odd, scratch):
+    files = spark.read.parquet(f"{odd}/upload_files.parquet")
+    source, out = os.path.join(scratch, "files"), os.path.join(scratch, "out")
+    first_job = files.agg(F.min("job_id")).first()[0]
+    # No request has settled when the first file ends, so only finish() registers it.
+    for part in (files.filter(F.col("job_id") == first_job), files.filter(F.col("job_id") != first_job)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        job = UploadStream(spark, source, out, settle_s=10**6)
+        job.run()
+        job.finish()
+    assert spark_rows(job.registered()) == spark_rows(job_ops.register_items(files))
