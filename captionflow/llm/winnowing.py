@@ -38,7 +38,8 @@ def add_fingerprint(docs: DataFrame, text_col: str, out: str, gram_words: int =
     hashed = (docs.withColumn("_words", F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME - 1)) + 1))
               .withColumn("_grams", F.transform("_words", lambda _, i: gram(i) * _POSITIONS + (_POSITIONS - 1 - i))))
     starts = F.sequence(F.lit(0), F.greatest(F.size("_grams") - window, F.lit(0)))
-    smallest = F.transform(starts, lambda i: F.least(*(F.get(F.col("_grams"), i + k) for k in range(window))))
+    # The first place stands twice, since least() wants two values or more.
+    smallest = F.transform(starts, lambda i: F.least(*(F.get(F.col("_grams"), i + k) for k in (0, *range(window)))))
     return (hashed.withColumn("_kept", F.array_distinct(smallest))
             .withColumn(out, F.transform("_kept", lambda code: F.struct(
                 F.shiftright(code, 32).alias("hash"),
