@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionflow.llm.logistic import fit_softmax, softmax
+from captionflow.llm.sampling import hashed_sample
 from captionflow.session import table_path
 
 UNKNOWN = "unknown"
@@ -177,10 +178,10 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def sample_prose(docs: DataFrame, documents: int = PROSE_DOCUMENTS) -> list[str]:
-    """Lines of up to ``documents`` texts, the first by a hash of their ID, at most 20 of each."""
-    picked = docs.select("text", F.xxhash64("doc_id").alias("order")).filter("text IS NOT NULL")
-    lines = picked.select("order", F.slice(F.split("text", "\n"), 1, 20).alias("lines"))
-    return [line for row in lines.orderBy("order", "lines").limit(documents).collect() for line in row["lines"]]
+    """Lines of up to ``documents`` texts, chosen by a hash of their ID, at most 20 of each."""
+    picked = hashed_sample(docs.select("doc_id", "text").filter("text IS NOT NULL"), documents)
+    rows = picked.select(F.slice(F.split("text", "\n"), 1, 20).alias("lines")).collect()
+    return [line for lines in sorted(row["lines"] for row in rows) for line in lines]
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from captionflow.llm.logistic import fit_softmax
+from captionflow.llm.sampling import hashed_sample
 from captionflow.session import table_path
 
 CONTENT_SIZE = 512
@@ -129,18 +130,12 @@ def _features(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.stack([metadata_features(*row) for row in zip(*values)]))
 
 
-def _sample(df: DataFrame, size: int) -> DataFrame:
-    """``size`` rows or somewhat fewer, chosen by a hash of doc_id; all rows if there are no more."""
-    share = min(1.0, size / max(df.count(), 1))
-    return df.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(size)
-
-
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on a sample of ``docs``; None if the labels (doc_id, quality) don't show both classes."""
-    marks = _sample(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), SAMPLE_LABELLED)
+    marks = hashed_sample(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), SAMPLE_LABELLED)
     texts = docs.select("doc_id", *VIEW_COLUMNS)
     labelled = texts.join(F.broadcast(marks), "doc_id")
-    others = _sample(texts.join(labels.select("doc_id"), "doc_id", "left_anti"), SAMPLE_UNLABELLED)
+    others = hashed_sample(texts.join(labels.select("doc_id"), "doc_id", "left_anti"), SAMPLE_UNLABELLED)
     sample = labelled.unionByName(others.withColumn("quality", F.lit(-1)))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
