@@ -210,9 +210,18 @@ def _without(text: Column, rule: SecretRule) -> Column:
         gap, F.when(_counts(match, rule), F.lit(f"[{rule.kind}]")).otherwise(F.coalesce(match, F.lit(""))))), "")
 
 
-def redact(text: Column, rules: tuple[SecretRule, ...] = ALL_RULES) -> Column:
-    """The text with each secret replaced by its kind in brackets."""
-    return reduce(_without, rules, text)
+def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, text_col: str = "text",
+           spans_col: str = "secrets") -> DataFrame:
+    """Replace each secret in ``text_col`` by its kind in brackets.
+
+    ``spans_col`` holds what :func:`scan_secrets` found with these rules.  Each
+    rule takes a step of its own, since an expression that holds the rule
+    before it twice would double the work with every rule.
+    """
+    for rule in rules:
+        found = F.array_contains(F.col(spans_col)["kind"], rule.kind)
+        docs = docs.withColumn(text_col, F.when(found, _without(F.col(text_col), rule)).otherwise(F.col(text_col)))
+    return docs
 
 
 def _of_kinds(spans: Column, kinds: list[str]) -> Column:
@@ -237,6 +246,6 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
 def redact_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with their secrets replaced; texts without any stay as they are."""
     found = scan_secrets(docs, out="_secrets").withColumn("_found", F.size("_secrets") > 0)
-    found = found.withColumn("text", F.when(F.col("_found"), redact(F.col("text"))).otherwise(F.col("text")))
+    found = redact(found, spans_col="_secrets")
     n_chars = F.when(F.col("_found"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", n_chars).select(*docs.columns)
