@@ -1,7 +1,8 @@
-"""Command-line entry points: build a manifest, caption a manifest, write the utilisation report.
+"""Command-line entry points: build a manifest, caption a manifest or uploads, write the utilisation report.
 
     python -m captionflow.cli build-manifest --meta-dir DIR --url-col url --output PATH --count N
     python -m captionflow.cli caption-run --manifest PATH --cache PATH --run-dir PATH --run-id ID
+    python -m captionflow.cli caption-uploads --uploads DIR --output PATH
     python -m captionflow.cli utilisation-report --tables DIR --output PATH
 
 Each exits with status 1 on failure.  Spark settings (master, checkpoint
@@ -17,6 +18,7 @@ import sys
 from pyspark.sql import functions as F
 
 from .operators import manifest as mf
+from .plans.captioning import LINES_PER_STEP
 from .session import build_session
 from .sinks.text import write_url_list
 from .sources.shards import read_url_shards
@@ -46,11 +48,19 @@ def build_manifest_command(spark, meta_dir: str, url_col: str, output: str, coun
 
 
 def caption_run_command(spark, manifest_path: str, cache_path: str, run_dir: str, run_id: str,
-                        partitions: int | None = None) -> None:
+                        partitions: int | None = None, **limits) -> None:
     """Caption a URL list with the default HTTP client and BLIP model (resumes an existing run)."""
     from .plans.captioning import run_captioning
     lines = scan_url_list(spark, manifest_path).select(F.col("line_no").alias("ord"), "url")
-    run_captioning(spark, lines, cache_path, run_dir, run_id, partitions=partitions)
+    run_captioning(spark, lines, cache_path, run_dir, run_id, partitions=partitions, **limits)
+
+
+def caption_uploads_command(spark, uploads: str, output: str, **components) -> None:
+    """Caption a folder of upload requests; the results page goes to ``output/page``."""
+    from .plans.captioning import upload_caption_job
+    from .sources.uploads import read_upload_dirs
+    page = upload_caption_job(spark, read_upload_dirs(spark, uploads), output, **components)
+    page.write.mode("overwrite").parquet(f"{output.rstrip('/')}/page")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -69,6 +79,12 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--run-dir", required=True)
     c.add_argument("--run-id", required=True)
     c.add_argument("--partitions", type=int)
+    c.add_argument("--lines-per-step", type=int, default=LINES_PER_STEP,
+                   help="lines after which results are stored and progress is logged")
+    c.add_argument("--timeout-s", type=float, help="start no step after this many seconds; run again to resume")
+    j = sub.add_parser("caption-uploads", help="caption a folder that holds one folder of images per request")
+    j.add_argument("--uploads", required=True)
+    j.add_argument("--output", required=True)
     u = sub.add_parser("utilisation-report", help="CPU and RAM percent per node and step")
     u.add_argument("--tables", required=True)
     u.add_argument("--output", required=True)
@@ -78,7 +94,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "build-manifest":
             build_manifest_command(spark, args.meta_dir, args.url_col, args.output, args.count, args.skip_existing)
         elif args.command == "caption-run":
-            caption_run_command(spark, args.manifest, args.cache, args.run_dir, args.run_id, args.partitions)
+            caption_run_command(spark, args.manifest, args.cache, args.run_dir, args.run_id, args.partitions,
+                                lines_per_step=args.lines_per_step, timeout_s=args.timeout_s)
+        elif args.command == "caption-uploads":
+            caption_uploads_command(spark, args.uploads, args.output)
         else:
             from .plans.metrics import write_utilisation_report
             write_utilisation_report(spark, args.tables, args.output)

@@ -273,15 +273,16 @@ def node_reboots(clean_counters: DataFrame) -> DataFrame:
 def tasks_in_flight(reboots: DataFrame, task_rows: DataFrame) -> DataFrame:
     """For each reboot, the tasks on that host submitted before it and not finished before it.
 
-    Joins on the host (an equi-join; reboots are few per host) and keeps tasks
-    with ``submitted_at <= reboot_at`` and no finish before it.
+    Each task meets its host's reboots as one list, and only the reboots that
+    interrupted it (submitted by then, not finished by then) become rows.
     """
-    hosts = reboots.withColumn("host", host_of_instance("instance"))
+    hosts = reboots.groupBy(host_of_instance("instance").alias("host")).agg(
+        F.collect_list(F.struct("instance", "reboot_at")).alias("reboots"))
     tasks = task_rows.filter(F.col("worker").isNotNull()).select(
         F.col("worker").alias("host"), "run_id", "submitted_at", "finished_at")
-    hit = hosts.join(tasks, "host").filter(
-        (F.col("submitted_at") <= F.col("reboot_at"))
-        & (F.col("finished_at").isNull() | (F.col("finished_at") > F.col("reboot_at"))))
+    interrupted = F.filter("reboots", lambda r: (F.col("submitted_at") <= r["reboot_at"]) & (
+        F.col("finished_at").isNull() | (F.col("finished_at") > r["reboot_at"])))
+    hit = tasks.join(hosts, "host").select("run_id", F.explode(interrupted).alias("reboot")).select("run_id", "reboot.*")
     per_reboot = hit.groupBy("instance", "reboot_at").agg(
         F.count(F.lit(1)).alias("tasks_in_flight"), F.array_sort(F.collect_set("run_id")).alias("runs"))
     return (reboots.join(per_reboot, ["instance", "reboot_at"], "left")

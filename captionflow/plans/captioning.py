@@ -15,11 +15,12 @@ task and ``model_factory`` the captioning model of a Python worker.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import batch_error_text, classify_outcome, clean_caption, upload_error_text
@@ -36,6 +37,8 @@ from .sql import strip_sql
 log = logging.getLogger(__name__)
 
 CACHE_SCHEMA = "cache_key string, content binary, written_at timestamp"
+# Manifest lines that are captioned and stored in one step of a run.
+LINES_PER_STEP = 100_000
 # Exception class an image library reports for bytes it cannot open, empty ones included.
 EMPTY_IMAGE_ERROR = "UnidentifiedImageError"
 
@@ -56,6 +59,13 @@ def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
     return spark.read.parquet(cache_path).select("cache_key", "content", "written_at")
 
 
+def _finish_marks() -> dict[str, Column]:
+    """When and on which host a row gets here; ``current_timestamp`` would be one time for the whole query."""
+    now = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    host = F.reflect(F.lit("java.net.InetAddress"), F.lit("getLocalHost"))
+    return {"finished_at": F.timestamp_millis(now.cast("bigint")), "worker": F.substring_index(host, "/", 1)}
+
+
 def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir: str,
                  transport_factory: Callable[[], Transport] = requests_transport,
                  model_factory: Callable[[], Any] = blip_factory, key: str = "url",
@@ -64,7 +74,7 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
     """The whole worker path for every input row; one result row per input row.
 
     Output: ``keep..., url, image_id, cache_key, hit, result, error_code,
-    error_detail, class``.  ``image_id`` is NULL for blank URLs and the URL
+    error_detail, finished_at, worker, class``.  ``image_id`` is NULL for blank URLs and the URL
     itself when no ID can be derived, as the captions CSV writes them.
     Fetched bytes are stored in a new folder under ``work_dir`` and successful
     downloads are appended to the cache at ``cache_path`` before any decoding.
@@ -79,7 +89,7 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
               .groupBy("cache_key").agg(F.min_by("url", F.col(keep[0]) if keep else F.col("url")).alias("url")))
     fetched_path = f"{work_dir.rstrip('/')}/fetched-{uuid.uuid4().hex[:12]}"
     (fetch_urls(misses.withColumnRenamed("cache_key", "fetch_key"), transport_factory, partitions=partitions)
-     .write.parquet(fetched_path))
+     .withColumns(_finish_marks()).write.parquet(fetched_path))
     fetched = spark.read.parquet(fetched_path)
     downloaded = (fetched.filter(F.col("error_code").isNull())
                   .select(F.col("fetch_key").alias("cache_key"), "content", F.current_timestamp().alias("written_at")))
@@ -87,9 +97,10 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
     to_caption = (cache.join(cached_keys, "cache_key", "left_semi").select("cache_key", "content")
                   .unionByName(downloaded.select("cache_key", "content")))
     captions = caption_images(to_caption, model_factory, keep=("cache_key",), partitions=partitions)
+    marks = ("error_code", "error_detail", "finished_at", "worker")
     fetch_errors = fetched.filter(F.col("error_code").isNotNull()).select(
-        F.col("fetch_key").alias("cache_key"), "error_code", "error_detail")
-    per_key = (captions.select("cache_key", "caption", "error_code", "error_detail")
+        F.col("fetch_key").alias("cache_key"), *marks)
+    per_key = (captions.withColumns(_finish_marks()).select("cache_key", "caption", *marks)
                .unionByName(fetch_errors.withColumn("caption", F.lit(None).cast("string"))))
     hits = cached_keys.withColumn("hit", F.lit(True))
     lines = (valid.join(per_key, "cache_key", "left")
@@ -103,10 +114,11 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
                     F.when(empty, F.lit(EMPTY_IMAGE_ERROR)).otherwise(F.coalesce("error_detail", F.lit("MissingResult"))))
     lines = lines.select(*keep, "url", F.col("id").alias("image_id"), "cache_key", "hit",
                          F.coalesce("caption", batch_error_text(code, detail, intended_http_text)).alias("result"),
-                         code.alias("error_code"), detail.alias("error_detail"))
+                         code.alias("error_code"), detail.alias("error_detail"), "finished_at", "worker")
     failed = checked.filter(F.col("error_code").isNotNull()).select(
         *keep, "url", F.col("id").alias("image_id"), F.lit(None).cast("string").alias("cache_key"),
-        F.lit(False).alias("hit"), "result", "error_code", F.lit(None).cast("string").alias("error_detail"))
+        F.lit(False).alias("hit"), "result", "error_code", F.lit(None).cast("string").alias("error_detail"),
+        *(column.alias(name) for name, column in _finish_marks().items()))
     out = lines.unionByName(failed)
     return out.withColumn("class", F.when(F.col("image_id").isNull(), F.lit("error"))
                           .otherwise(classify_outcome("result")))
@@ -115,46 +127,57 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
 def run_captioning(spark: SparkSession, manifest: DataFrame, cache_path: str, run_dir: str, run_id: str,
                    transport_factory: Callable[[], Transport] = requests_transport,
                    model_factory: Callable[[], Any] = blip_factory, key: str = "url",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, lines_per_step: int = LINES_PER_STEP,
+                   timeout_s: float | None = None) -> DataFrame:
     """Caption every manifest line; write the results table, the captions CSV and the run summary.
 
     Results go to ``run_dir/results`` (one row per line, with ``run_id``,
-    submission and finish times), the CSV to ``run_dir/captions``, the summary
-    to ``run_dir/summary``.  Returns the stored results.
+    submission and finish times and the host), the CSV to ``run_dir/captions``,
+    the summary to ``run_dir/summary``.  Returns the stored results.
+
+    Lines are captioned in steps of ``lines_per_step``.  Each step stores its
+    results and logs the progress, and none starts after ``timeout_s`` seconds.
 
     Calling it again on the same ``run_dir`` resumes the run: results already
     written stay, only lines without a result are captioned and appended, and
     a finished run queues and writes nothing.
     """
-    run_dir = run_dir.rstrip("/")
-    lines = manifest.select("ord", "url")
-    stored_path = f"{run_dir}/results"
-    done = spark.read.parquet(stored_path).select("ord") if path_exists(spark, stored_path) else None
-    if done is not None:
-        lines = lines.join(done, "ord", "left_anti")
-    if done is None or not lines.isEmpty():
-        started = F.current_timestamp()
-        attempt = f"{run_dir}/work/{uuid.uuid4().hex[:8]}"
-        results = caption_urls(spark, lines, cache_path, attempt, transport_factory, model_factory, key=key,
-                               partitions=partitions)
-        counters = Observation(f"run-{run_id}")
+    begun, run_dir = time.monotonic(), run_dir.rstrip("/")
+    results_path, work = f"{run_dir}/results", f"{run_dir}/work/{uuid.uuid4().hex[:8]}"
+    lines = manifest.select(F.col("ord").cast("bigint").alias("ord"), "url")
+    resumed = path_exists(spark, results_path)
+    if resumed:
+        lines = lines.join(spark.read.parquet(results_path).select("ord"), "ord", "left_anti")
+    (lines.withColumn("step", F.floor(F.col("ord") / lines_per_step)).repartition("step")
+     .write.partitionBy("step").parquet(f"{work}/queue"))
+    queue = spark.read.schema("ord bigint, url string, step bigint").parquet(f"{work}/queue")
+    steps = [row.step for row in queue.select("step").distinct().orderBy("step").collect()]
+    if not steps and not resumed:
+        steps = [0]  # an empty manifest has an empty results table
+    totals = dict.fromkeys(("submitted", "success", "unavailable", "error"), 0)
+    for done, step in enumerate(steps):
+        if done and timeout_s is not None and time.monotonic() - begun >= timeout_s:
+            log.warning("run %s: time limit reached after %d of %d steps", run_id, done, len(steps))
+            break
+        submitted_at = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
+        results = caption_urls(spark, queue.filter(F.col("step") == step), cache_path, f"{work}/{step}",
+                               transport_factory, model_factory, key=key, partitions=partitions)
+        counters = Observation()
         (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code",
-                        "error_detail", started.alias("submitted_at"), F.current_timestamp().alias("finished_at"),
-                        "hit", "class")
+                        "error_detail", submitted_at.alias("submitted_at"), "finished_at", "worker", "hit", "class")
          .observe(counters, F.count(F.lit(1)).alias("submitted"),
-                  F.count_if(F.col("class") == "success").alias("success"),
-                  F.count_if(F.col("class") == "unavailable").alias("unavailable"),
-                  F.count_if(F.col("class") == "error").alias("error"))
+                  *(F.count_if(F.col("class") == name).alias(name) for name in ("success", "unavailable", "error")))
          .drop("class")
-         .write.mode("append").parquet(f"{run_dir}/results"))
-        log.info("run %s: %s", run_id, counters.get)
-    stored = spark.read.parquet(f"{run_dir}/results")
+         .write.mode("append").parquet(results_path))
+        totals = {name: count + counters.get[name] for name, count in totals.items()}
+        log.info("run %s: step %d of %d, %s, %.1f images/s", run_id, done + 1, len(steps), totals,
+                 totals["success"] / (time.monotonic() - begun))
+    stored = spark.read.parquet(results_path)
     csv_rows = (stored.filter(F.col("image_id").isNotNull())
                 .select("run_id", "ord", F.col("image_id").alias("ImageID"), F.col("result").alias("Caption"),
                         "finished_at"))
     write_captions_csv(csv_rows, f"{run_dir}/captions")
-    log_rows = stored.select("run_id", "ord", "url", "result", "submitted_at", "finished_at",
-                             F.lit(None).cast("string").alias("worker"))
+    log_rows = stored.select("run_id", "ord", "url", "result", "submitted_at", "finished_at", "worker")
     run_ops.run_summary(run_ops.tasks(log_rows)).write.mode("overwrite").parquet(f"{run_dir}/summary")
     return stored
 

@@ -59,9 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any store that Spark reads; a failing store raises its error."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    """Whether there is a file, or a folder that holds anything, in any store that Spark reads.
+
+    What a write that was cut short leaves behind doesn't count.  A failing
+    store raises its error.
+    """
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = new_path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return False
+    return store.getFileStatus(target).isFile() or any(
+        not status.getPath().getName().startswith((".", "_temporary")) for status in store.listStatus(target))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -12,13 +12,14 @@ from ..session import path_exists
 def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
 
-    An entry once written is never replaced, and appending the same rows
-    again adds nothing, so the step can be rerun after a failure.
+    ``rows`` hold each key once.  An entry once written is never replaced, and
+    appending the same rows again adds nothing, so the step can be rerun after
+    a failure.
     """
     spark = rows.sparkSession
     existing = spark.read.parquet(path).select(*keys) if path_exists(spark, path) else None
     new = rows if existing is None else rows.join(existing, list(keys), "left_anti")
-    new.dropDuplicates(list(keys)).write.mode("append").parquet(path)
+    new.write.mode("append").parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from captionflow.operators.captioning import caption_images
 from captionflow.operators.fetch import Response, TransportError
-from captionflow.plans.captioning import caption_urls, run_captioning
+from captionflow.plans.captioning import caption_upload_items, caption_urls, rerun_failures, run_captioning
 from captionflow.sinks.csv import write_captions_csv
 
 # The test doubles below run on executors, which cannot import this test module.
@@ -136,3 +136,35 @@ def test_cache_key_kinds(spark, scratch, key):
     keys = {r.ord: r.cache_key for r in out.collect()}
     assert keys[0] == keys[6]
     assert (len(keys[0]) == 64) == (key == "url")
+
+
+def test_a_run_stopped_by_its_time_limit_keeps_results_and_resumes(spark, scratch):
+    manifest, run_dir, cache = _rows(spark), os.path.join(scratch, "run"), os.path.join(scratch, "cache")
+
+    def run(**limits):
+        return run_captioning(spark, manifest, cache, run_dir, "r1", fake_transport, fake_model, lines_per_step=3,
+                              **limits)
+
+    assert sorted(r.ord for r in run(timeout_s=0).collect()) == [0, 1, 2]
+    rows = run().collect()
+    assert sorted(r.ord for r in rows) == list(range(len(URLS)))
+    assert all(r.worker and r.finished_at >= r.submitted_at for r in rows)
+    assert len({r.submitted_at for r in rows}) == 3
+    summary = spark.read.parquet(os.path.join(run_dir, "summary")).first()
+    assert summary.duration_s > 0 and summary.images_per_s > 0
+
+
+def test_failures_are_run_again_until_nothing_changes(spark, scratch):
+    urls = spark.createDataFrame([(url,) for url in URLS[:4]], "url string")
+    rounds = rerun_failures(spark, urls, os.path.join(scratch, "cache"), os.path.join(scratch, "work"),
+                            fake_transport, fake_model, max_rounds=5)
+    got = sorted((r["round"], r.url, r.result) for r in rounds.collect())
+    assert got == sorted([(1, URLS[0], "a cat; asleep"), (1, URLS[3], "ERROR_CAPTION_FAILED_ValueError")]
+                         + [(n, url, "URL Unavailable") for n in (1, 2) for url in URLS[1:3]])
+
+
+def test_upload_failures_become_texts(spark):
+    items = spark.createDataFrame([("j", 0, PNG_1X1), ("j", 1, b"junk"), ("j", 2, b"")],
+                                  "job_id string, ordinal int, content binary")
+    got = [r.result for r in caption_upload_items(items, fake_model).orderBy("ordinal").collect()]
+    assert got == ["a cat; asleep", "ERROR: Caption generation failed (ValueError)", "ERROR: Empty image data received"]

@@ -49,6 +49,16 @@ def test_shard_without_column_or_no_shards_fails(spark, shard_dir, scratch):
         scan_url_shards(spark, empty)
 
 
+def test_a_table_file_without_the_column_fails(spark, scratch):
+    table = os.path.join(scratch, "meta table")
+    os.makedirs(table)
+    pd.DataFrame({"shard": ["s0"], "shard_row": [0], "url": ["a"]}).to_parquet(f"{table}/p0.parquet")
+    assert scan_url_shards(spark, table).count() == 1
+    pd.DataFrame({"shard": ["s1"], "shard_row": [0]}).to_parquet(f"{table}/p1.parquet")
+    with pytest.raises(ShardError):
+        scan_url_shards(spark, table)
+
+
 def test_positions_do_not_depend_on_partitioning(spark, sf001):
     base = scan_url_shards(spark, f"{sf001}/image_meta.parquet")
     expected = sorted((r.ord, r.image_key) for r in base.select("ord", "image_key").collect())
