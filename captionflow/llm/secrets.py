@@ -51,9 +51,21 @@ PREFIX_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
 )
-ALL_RULES = BASE_RULES + PREFIX_RULES
+_KEY_LABEL = r"[A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+# What stands between the lines of a key: white space, also escaped, and the marks of quotes, comments and strings.
+_KEY_GAP = r"""(?:\\[nrt]|[\s"'`,;+>#*|\\])*+"""
+# A private key from its BEGIN line through its END line.  If that is missing, the key ends with its header fields,
+# its long base64 lines and one shorter line.  Possessive repeats keep Java's stack small on keys of any length.
+KEY_RULES = (
+    SecretRule("private_key", "-----BEGIN " + _KEY_LABEL
+               + r"(?:(?:[^-]++|-(?!----))*+-{5,}END " + _KEY_LABEL
+               + "|(?:" + _KEY_GAP + r"(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+)*+"
+               + "(?:" + _KEY_GAP + "[A-Za-z0-9+/=]{16,}+)*+"
+               + "(?:" + _KEY_GAP + r"""[A-Za-z0-9+/=]++(?=["'`,; \t\r]*(?:[\n\\]|$)))?+)"""),
+)
+# Keys come first, since redaction goes rule by rule and other rules match pieces of a key.
+ALL_RULES = KEY_RULES + BASE_RULES + PREFIX_RULES
 
 
 # --- trigram queries -------------------------------------------------------------------------------------------------

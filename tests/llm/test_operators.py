@@ -71,6 +71,30 @@ def test_redaction_removes_every_secret_and_nothing_else(spark, odd_docs):
     assert Counter(clean.filter(others).collect()) == Counter(odd_docs.collect())
 
 
+def test_redaction_leaves_no_line_of_a_private_key(spark):
+    # Made-up keys: random letters between the marks of a key file.
+    pick = random.Random(8)
+    lines = ["".join(pick.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(2000)] + ["Qw3+x/9="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n"
+    body, short = "\n".join(lines), lines[-3:]
+    texts = {
+        f"before\n{begin}\n{body}\n{end}\nafter it": "before\n[private_key]\nafter it",
+        f"before\n{begin}\n{body}\nafter it": "before\n[private_key]\nafter it",
+        f"{begin}\n{fields}\n{body}\n\nafter it": "[private_key]\n\nafter it",
+        f'secret: "{begin}\\n' + "\\n".join(short) + f'\\n{end}\\n"': 'secret: "[private_key]\\n"',
+        f'{{"key": "{begin}\\n' + "\\n".join(short) + '\\n"}': '{"key": "[private_key]\\n"}',
+        "\n".join(f"-{line}" for line in (begin, *short, end)): "-[private_key]",
+        f"{begin}\n{lines[0]}\nthen words\n{begin}\n{lines[1]}\n{end}": "[private_key]\nthen words\n[private_key]",
+        f"A key starts with {begin} and has lines.": "A key starts with [private_key] and has lines.",
+        f"{begin}\n{lines[0]}\n{'ab' * 12}\n{lines[1][:30]}": "[private_key]",
+    }
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)],
+                                 "doc_id bigint, text string, n_chars bigint")
+    clean = {r.doc_id: r.text for r in secrets.redact_documents(spark, docs, "").collect()}
+    assert clean == dict(enumerate(texts.values()))
+
+
 def _components(prints):
     group = {p: p for p in prints}
     for a in prints:
