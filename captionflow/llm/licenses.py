@@ -5,6 +5,10 @@ known licence texts against ordinary prose, proposes a family.  A paragraph is
 unknown if the family's probability is below a threshold that is calibrated on
 prose held out from training.  A proposal counts only if enough of one of the
 family's templates is found in the paragraph.
+
+Short statements have too few words for that.  They are read by the licence's
+name or SPDX identifier, which decides the family by itself.  A paragraph that
+states a licence of none of the families is reported as unknown.
 """
 
 from __future__ import annotations
@@ -79,6 +83,33 @@ NEAR_MISSES = (
     "The book was released under a new title and copyright was renewed",
 )
 _WORDS = re.compile(r"\w+(?:\.\d+)*")
+# Repeats are bounded, so that time doesn't grow with the square of a line's length.
+# Per family its short names and identifiers, which count where a licence is stated, and what names it anywhere.
+NAMES = {
+    "apache": (r"apache", r"apache(?: software)? licen[sc]e"),
+    "bsd": (r"0?bsd", r"0?bsd(?:[ -]\w{1,30}){0,3} licen[sc]e"),
+    "cc": (r"cc[ -]by|creative[ -]commons(?!\W+(?:cc0|zero))", r"cc[ -]by(?:-[a-z]{2}){0,2}[ -]\d"),
+    "gpl": (r"[al]?gpl|gnu (?:\w+ )?general public", r"general public licen[sc]e"),
+    "isc": (r"isc\b", r"isc licen[sc]e"),
+    # In German, "mit" is a common word.
+    "mit": (r"mit\b|expat\b", r"(?-i:MIT) licen[sc]e|any person obtaining a copy"),
+    "mpl": (r"mpl|mozilla public", r"mozilla public licen[sc]e"),
+    "public_domain": (r"cc0|unlicense|(?:the )?public domain", r"cc0 1\.0|(?:in|)to the public domain"),
+}
+_SHORT = {family: re.compile(rf"\b(?:{short})", re.I) for family, (short, _) in NAMES.items()}
+_FULL = {family: re.compile(rf"\b(?:{full})", re.I) for family, (_, full) in NAMES.items()}
+_ANY_SHORT = re.compile("|".join(short.pattern for short in _SHORT.values()), re.I)
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:\s*(\S.*)", re.I)
+# "License: X", also as a field of a file, and "licensed under X", up to the end of the sentence.
+_STATED = re.compile(r"""(?:\blicen[sc]es?["']?\s*(?:::?|=)[\s"'\[({]*|\b(?:licen[sc]ed|released|distributed|available)\s+under\s+"""
+                     r"""(?:(?:the|an?|either|both|terms|of|gnu)\s+)*)((?:[^.;]|\.(?=\S)){1,100})""", re.I)
+# Licences of other families: well-known names, identifiers with a version, and titles.
+_OTHER = re.compile(r"(?i:zlib|boost software|bsl-1|eclipse public|epl\b|eupl|cddl|wtfpl|ofl\b|artistic-|postgresql|psf\b|ncsa)"
+                    r"|[A-Z][A-Za-z]*(?:-[A-Za-z]+)*-\d+(?:\.\d+)*\b|(?:[A-Z][\w.+/-]*,? ){1,6}(?:Licen[sc]e|LICEN[SC]E)\b")
+_OTHER_TITLE = re.compile(r"(?i:\b(?:zlib(?:/libpng)?|postgresql|artistic|ncsa|wtfpl) licen[sc]e\b|person or organization obtaining a copy)"
+                          r"|\b[A-Z][\w.+/-]{0,30} (?:[A-Z][\w.+/-]{0,30} ){0,4}?(?i:public|software|source|font|documentation) "
+                          r"(?:Licen[sc]e|LICEN[SC]E)\b")
+_GRANT = re.compile(r"\bpermission is (?:hereby )?granted\b.{0,200}?\b(?:use|copy|modify|distribute)\b", re.I)
 
 
 def features_of(paragraph: str) -> list[str]:
@@ -87,6 +118,19 @@ def features_of(paragraph: str) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def named_licenses(paragraph: str) -> list[str]:
+    """Families of the licences that the paragraph states by name; unknown stands for any other licence."""
+    lower = paragraph.lower()
+    if not any(hint in lower for hint in ("licen", "under", "cc", "public domain", "obtaining a copy")):
+        return []
+    identifier = _IDENTIFIER.search(paragraph)
+    stated = [identifier[1]] if identifier else [
+        m[1] for m in _STATED.finditer(paragraph) if _ANY_SHORT.match(m[1]) or _OTHER.match(m[1])]
+    found = [family for family in NAMES
+             if any(_SHORT[family].search(s) for s in stated) or not identifier and _FULL[family].search(paragraph)]
+    return found or [UNKNOWN] * bool(stated or _OTHER_TITLE.search(paragraph))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights per feature, and per template its family and word pairs."""
@@ -114,6 +158,17 @@ class LicenseModel:
             return UNKNOWN, float(1 - chances[best]), share
         return family, float(chances[best]), share
 
+    def licenses(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """What :meth:`classify` gives, for each licence that the paragraph states; a name is certain."""
+        family, chance, share = self.classify(paragraph)
+        named = named_licenses(paragraph)
+        if not named:
+            return [(family, chance, share)] if family != UNKNOWN or _GRANT.search(paragraph) else []
+        pairs = _pairs(paragraph)
+        return [(name, chance, share) if name == family else
+                (name, 1.0, max((len(t & pairs) / len(t) for other, t in self.templates if other == name), default=0.0))
+                for name in named]
+
 
 def _matrix(paragraphs: list[list[str]], columns: dict[str, int]) -> np.ndarray:
     """One row per paragraph: which known features it has, divided by the root of their number."""
@@ -156,8 +211,10 @@ def train_license_model(prose: list[str], seed: int = 42) -> LicenseModel:
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``(doc_id, paragraph, family, probability, template_share)`` for each line that names a licence.
 
-    ``paragraph`` is the line's number from 0.  NULL and empty texts have none;
-    repeated rows give repeated results.
+    ``paragraph`` is the line's number from 0.  A line that names licences of
+    several families has a row for each; the family of any other licence is
+    ``unknown``.  NULL and empty texts have none; repeated rows give repeated
+    results.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family", pa.string()),
                         ("probability", pa.float64()), ("template_share", pa.float64())])
@@ -167,10 +224,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for i, line in enumerate((text.as_py() or "").split("\n")):
-                    family, probability, share = model.classify(line)
-                    if family != UNKNOWN:
-                        rows.append({"doc_id": doc_id, "paragraph": i, "family": family, "probability": probability,
-                                     "template_share": share})
+                    rows += [{"doc_id": doc_id, "paragraph": i, "family": family, "probability": probability,
+                              "template_share": share} for family, probability, share in model.licenses(line)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -238,6 +238,30 @@ def test_licences_are_told_from_prose(spark):
     assert found == {(1, i): family for i, family in enumerate(lines.values()) if family}
 
 
+def test_short_and_other_licences_are_found(spark):
+    lines = {
+        "SPDX-License-Identifier: MIT": {"mit"}, "MIT License": {"mit"}, "The MIT License (MIT)": {"mit"},
+        "Licensed under GPLv3": {"gpl"}, "# SPDX-License-Identifier: GPL-2.0-or-later": {"gpl"},
+        "license: apache-2.0": {"apache"}, '  "license": "ISC",': {"isc"}, "BSD 3-Clause License": {"bsd"},
+        "GNU GENERAL PUBLIC LICENSE": {"gpl"}, "Photo: A. Person, CC BY-SA 4.0": {"cc"}, "License: CC0-1.0": {"public_domain"},
+        "Released under MPL 2.0.": {"mpl"}, "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache"},
+        "Licensed under the Eclipse Public License, Version 2.0": {"unknown"}, "SPDX-License-Identifier: Zlib": {"unknown"},
+        "Boost Software License - Version 1.0 - August 17th, 2003": {"unknown"}, "zlib License": {"unknown"},
+        "Permission is granted to anyone to use this software for any purpose": {"unknown"},
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation": {"unknown"},
+        "Mit.": set(), "ER GEHT MIT DER KATZE": set(), "The film was released under a new title.": set(),
+        "Driving license: required": set(), "She was released under strict conditions": set(),
+        "The license fee is due each year": set(), "The data are available under the table": set(),
+    }
+    model = licenses.train_license_model(["Ordinary words about the weather and the sea.", "Mit und ohne Wind."] * 60)
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    found = {line: set() for line in lines}
+    for r in licenses.find_licenses(docs, model).collect():
+        found[list(lines)[r.paragraph]].add(r.family)
+    assert found == lines
+
+
 def test_quality_model_on_held_out_documents(spark, sf001, odd_docs):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     tested = F.col("doc_id") % 4 == 0
