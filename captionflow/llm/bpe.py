@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from captionflow.llm.batches import slices_by_text
 from captionflow.session import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,21 +80,26 @@ def _codec(ranks_path: str) -> BytePairCodec:
     return BytePairCodec(ranks_path)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", out: str = "ids") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", out: str = "ids",
+                     decoded: str | None = None) -> DataFrame:
     """All columns but the text, which becomes ``out``: its ids as little-endian unsigned 32-bit integers.
 
-    NULL texts count as empty.  A column named ``out`` is replaced.
+    NULL texts count as empty.  With ``decoded``, a column of that name holds the
+    bytes that the ids decode to.  Columns named like the new ones are replaced.
     """
-    kept = docs.drop(out).withColumnRenamed(text_col, "_text")
-    schema = kept.drop("_text").withColumn(out, F.lit(b"")).schema
+    added = [out] if decoded is None else [out, decoded]
+    kept = docs.drop(*added).withColumnRenamed(text_col, "_text")
+    schema = kept.drop("_text").withColumns({name: F.lit(b"") for name in added}).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_path)
-        for batch in batches:
-            at = batch.schema.get_field_index("_text")
-            ids = pa.array([codec.encode(text.as_py() or "").tobytes() for text in batch.column(at)], pa.binary())
-            columns = [column for i, column in enumerate(batch.columns) if i != at]
-            yield pa.RecordBatch.from_arrays([*columns, ids], [f.name for f in schema])
+        for batch in slices_by_text(batches, "_text"):
+            ids = [codec.encode(text.as_py() or "") for text in batch.column("_text")]
+            columns = [batch.column(f.name) for f in schema[:-len(added)]]
+            columns.append(pa.array((x.tobytes() for x in ids), pa.binary()))
+            if decoded is not None:
+                columns.append(pa.array(map(codec.decode, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return kept.mapInArrow(encode, schema)
 
@@ -111,14 +117,17 @@ def decode_column(ids: str | Column, ranks_path: str) -> Column:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document: token count, a digest of its ids and a digest of the bytes decoded from them."""
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_path)
-    return encoded.select(
+    """Per document its ``ids``, their number and digest, and a digest of the bytes decoded from them.
+
+    One Python worker per task encodes and decodes, so that a task holds one codec.
+    """
+    coded = encode_documents(docs.select("doc_id", "text"), ranks_path, decoded="decoded")
+    return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_column("ids", ranks_path), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode all documents with the ranks file in the folder TOKENIZER_DIR."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return round_trip(spark.read.parquet(table_path(tables, "documents")), ranks_path)
+    return round_trip(spark.read.parquet(table_path(tables, "documents")), ranks_path).drop("ids")
