@@ -20,7 +20,7 @@ from captionflow.session import scratch_path, table_path
 
 
 def encode_and_verify(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Per document its token ids' count and digest, and the digest of the bytes that they decode to."""
+    """Per document its token ids (little-endian, 32 bits each), and digests of them and of what they decode to."""
     return round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
