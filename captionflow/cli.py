@@ -80,8 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--run-id", required=True)
     c.add_argument("--partitions", type=int)
     c.add_argument("--lines-per-step", type=int, default=LINES_PER_STEP,
-                   help="lines after which results are stored and progress is logged")
-    c.add_argument("--timeout-s", type=float, help="start no step after this many seconds; run again to resume")
+                   help="lines after which results are stored")
+    c.add_argument("--timeout-s", type=float, help="stop after this many seconds; run again to resume")
     j = sub.add_parser("caption-uploads", help="caption a folder that holds one folder of images per request")
     j.add_argument("--uploads", required=True)
     j.add_argument("--output", required=True)

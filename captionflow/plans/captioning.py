@@ -15,11 +15,14 @@ task and ``model_factory`` the captioning model of a Python worker.
 from __future__ import annotations
 
 import logging
+import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +32,17 @@ from ..operators import jobs as job_ops
 from ..operators import runs as run_ops
 from ..operators.captioning import blip_factory, caption_images
 from ..operators.fetch import Transport, fetch_urls, requests_transport, validate_urls
-from ..sinks.csv import write_captions_csv
 from ..session import path_exists, table_path
-from ..sinks.tables import append_new_keys
+from ..sinks.csv import write_captions_csv
+from ..sinks.image_cache import append_images, buckets_of, cache_bucket, read_cache
 from .sql import strip_sql
 
 log = logging.getLogger(__name__)
 
-CACHE_SCHEMA = "cache_key string, content binary, written_at timestamp"
-# Manifest lines that are captioned and stored in one step of a run.
+# Manifest lines after which a step of a run takes up no further cache bucket.
 LINES_PER_STEP = 100_000
+# Seconds between two progress messages of a run.
+PROGRESS_SECONDS = 30.0
 # Exception class an image library reports for bytes it cannot open, empty ones included.
 EMPTY_IMAGE_ERROR = "UnidentifiedImageError"
 
@@ -52,13 +56,6 @@ def cache_key_for(key: str) -> Callable[[], F.Column]:
     raise ValueError(f"unknown cache key kind {key!r}")
 
 
-def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
-    """The shared cache table (``cache_key, content, written_at``); empty if it does not exist yet."""
-    if not path_exists(spark, cache_path):
-        return spark.createDataFrame([], CACHE_SCHEMA)
-    return spark.read.parquet(cache_path).select("cache_key", "content", "written_at")
-
-
 def _finish_marks() -> dict[str, Column]:
     """When and on which host a row gets here; ``current_timestamp`` would be one time for the whole query."""
     now = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
@@ -70,7 +67,8 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
                  transport_factory: Callable[[], Transport] = requests_transport,
                  model_factory: Callable[[], Any] = blip_factory, key: str = "url",
                  keep: tuple[str, ...] = ("ord",), partitions: int | None = None,
-                 intended_http_text: bool = False) -> DataFrame:
+                 intended_http_text: bool = False, deadline: float | None = None,
+                 captioned: Accumulator | None = None) -> DataFrame:
     """The whole worker path for every input row; one result row per input row.
 
     Output: ``keep..., url, image_id, cache_key, hit, result, error_code,
@@ -78,32 +76,40 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
     itself when no ID can be derived, as the captions CSV writes them.
     Fetched bytes are stored in a new folder under ``work_dir`` and successful
     downloads are appended to the cache at ``cache_path`` before any decoding.
+    Of the cache, only the buckets of the rows' own keys are read.
+
+    From ``deadline`` on (seconds since the epoch), tasks start no download and
+    no model call, and rows without a result by then are left out.  ``captioned``
+    counts the images that the model has seen.
     """
     checked = validate_urls(rows.select(*keep, "url"))
     valid = (checked.filter(F.col("error_code").isNull()).select(*keep, "url", "image_id", "id")
              .withColumn("cache_key", cache_key_for(key)()))
-    cache = read_cache(spark, cache_path)
+    buckets = buckets_of(valid)
+    cache = read_cache(spark, cache_path, buckets)
     wanted = valid.select("cache_key").distinct()
     cached_keys = cache.select("cache_key").distinct().join(wanted, "cache_key", "left_semi")
     misses = (valid.join(cached_keys, "cache_key", "left_anti")
               .groupBy("cache_key").agg(F.min_by("url", F.col(keep[0]) if keep else F.col("url")).alias("url")))
     fetched_path = f"{work_dir.rstrip('/')}/fetched-{uuid.uuid4().hex[:12]}"
-    (fetch_urls(misses.withColumnRenamed("cache_key", "fetch_key"), transport_factory, partitions=partitions)
+    (fetch_urls(misses.withColumnRenamed("cache_key", "fetch_key"), transport_factory, partitions=partitions,
+                deadline=deadline)
      .withColumns(_finish_marks()).write.parquet(fetched_path))
     fetched = spark.read.parquet(fetched_path)
     downloaded = (fetched.filter(F.col("error_code").isNull())
                   .select(F.col("fetch_key").alias("cache_key"), "content", F.current_timestamp().alias("written_at")))
-    append_new_keys(downloaded, cache_path, ["cache_key"])
+    append_images(downloaded, cache_path, buckets)
     to_caption = (cache.join(cached_keys, "cache_key", "left_semi").select("cache_key", "content")
                   .unionByName(downloaded.select("cache_key", "content")))
-    captions = caption_images(to_caption, model_factory, keep=("cache_key",), partitions=partitions)
+    captions = caption_images(to_caption, model_factory, keep=("cache_key",), partitions=partitions,
+                              deadline=deadline, captioned=captioned)
     marks = ("error_code", "error_detail", "finished_at", "worker")
     fetch_errors = fetched.filter(F.col("error_code").isNotNull()).select(
         F.col("fetch_key").alias("cache_key"), *marks)
     per_key = (captions.withColumns(_finish_marks()).select("cache_key", "caption", *marks)
                .unionByName(fetch_errors.withColumn("caption", F.lit(None).cast("string"))))
     hits = cached_keys.withColumn("hit", F.lit(True))
-    lines = (valid.join(per_key, "cache_key", "left")
+    lines = (valid.join(per_key, "cache_key", "left" if deadline is None else "inner")
              .join(hits, "cache_key", "left")
              .withColumn("hit", F.coalesce("hit", F.lit(False))))
     # An empty cached file fails to open as an image, like any other undecodable bytes.
@@ -124,54 +130,97 @@ def caption_urls(spark: SparkSession, rows: DataFrame, cache_path: str, work_dir
                           .otherwise(classify_outcome("result")))
 
 
+@contextmanager
+def progress_messages(run_id: str, captioned: Accumulator, seconds: float = PROGRESS_SECONDS) -> Iterator[None]:
+    """Log every ``seconds`` how many images the finished tasks have captioned, and how fast."""
+    begun, ended = time.monotonic(), threading.Event()
+
+    def report() -> None:
+        while not ended.wait(seconds):
+            done = captioned.value
+            log.info("run %s: %d images captioned, %.1f images/s", run_id, done, done / (time.monotonic() - begun))
+
+    reporter = threading.Thread(target=report, daemon=True)
+    reporter.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        reporter.join()
+
+
+def _queue_steps(spark: SparkSession, lines: DataFrame, key: str, lines_per_step: int, path: str) -> list[DataFrame]:
+    """Store the lines by cache bucket, and give them back in steps of whole buckets with about so many lines.
+
+    As no bucket is in two steps, a run reads each part of the cache once,
+    however many steps it takes.
+    """
+    keyed = validate_urls(lines.select("ord", "url")).withColumn("cache_key", cache_key_for(key)())
+    (keyed.select("ord", "url", F.coalesce(cache_bucket(), F.lit(0)).alias("bucket"))
+     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path))
+    queue = spark.read.schema("ord bigint, url string, bucket int").parquet(path)
+    steps: list[list[int]] = []
+    size = lines_per_step
+    for bucket, count in queue.groupBy("bucket").count().orderBy("bucket").collect():
+        if size >= lines_per_step:
+            steps.append([])
+            size = 0
+        steps[-1].append(bucket)
+        size += count
+    return [queue.filter(F.col("bucket").isin(buckets)).drop("bucket") for buckets in steps]
+
+
 def run_captioning(spark: SparkSession, manifest: DataFrame, cache_path: str, run_dir: str, run_id: str,
                    transport_factory: Callable[[], Transport] = requests_transport,
                    model_factory: Callable[[], Any] = blip_factory, key: str = "url",
                    partitions: int | None = None, lines_per_step: int = LINES_PER_STEP,
-                   timeout_s: float | None = None) -> DataFrame:
+                   timeout_s: float | None = None, progress_s: float = PROGRESS_SECONDS) -> DataFrame:
     """Caption every manifest line; write the results table, the captions CSV and the run summary.
 
     Results go to ``run_dir/results`` (one row per line, with ``run_id``,
     submission and finish times and the host), the CSV to ``run_dir/captions``,
     the summary to ``run_dir/summary``.  Returns the stored results.
 
-    Lines are captioned in steps of ``lines_per_step``.  Each step stores its
-    results and logs the progress, and none starts after ``timeout_s`` seconds.
+    Lines are captioned in steps of about ``lines_per_step`` lines whose images
+    lie together in the cache.  Each step stores its results.  Progress is logged
+    every ``progress_s`` seconds and after each step.  After ``timeout_s`` seconds
+    the tasks at work stop too; what they have finished is stored.
 
     Calling it again on the same ``run_dir`` resumes the run: results already
     written stay, only lines without a result are captioned and appended, and
     a finished run queues and writes nothing.
     """
     begun, run_dir = time.monotonic(), run_dir.rstrip("/")
+    deadline = None if timeout_s is None else time.time() + timeout_s
     results_path, work = f"{run_dir}/results", f"{run_dir}/work/{uuid.uuid4().hex[:8]}"
     lines = manifest.select(F.col("ord").cast("bigint").alias("ord"), "url")
     resumed = path_exists(spark, results_path)
     if resumed:
         lines = lines.join(spark.read.parquet(results_path).select("ord"), "ord", "left_anti")
-    (lines.withColumn("step", F.floor(F.col("ord") / lines_per_step)).repartition("step")
-     .write.partitionBy("step").parquet(f"{work}/queue"))
-    queue = spark.read.schema("ord bigint, url string, step bigint").parquet(f"{work}/queue")
-    steps = [row.step for row in queue.select("step").distinct().orderBy("step").collect()]
+    steps = _queue_steps(spark, lines, key, lines_per_step, f"{work}/queue")
     if not steps and not resumed:
-        steps = [0]  # an empty manifest has an empty results table
+        steps = [lines.limit(0)]  # an empty manifest has an empty results table
     totals = dict.fromkeys(("submitted", "success", "unavailable", "error"), 0)
-    for done, step in enumerate(steps):
-        if done and timeout_s is not None and time.monotonic() - begun >= timeout_s:
-            log.warning("run %s: time limit reached after %d of %d steps", run_id, done, len(steps))
-            break
-        submitted_at = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
-        results = caption_urls(spark, queue.filter(F.col("step") == step), cache_path, f"{work}/{step}",
-                               transport_factory, model_factory, key=key, partitions=partitions)
-        counters = Observation()
-        (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code",
-                        "error_detail", submitted_at.alias("submitted_at"), "finished_at", "worker", "hit", "class")
-         .observe(counters, F.count(F.lit(1)).alias("submitted"),
-                  *(F.count_if(F.col("class") == name).alias(name) for name in ("success", "unavailable", "error")))
-         .drop("class")
-         .write.mode("append").parquet(results_path))
-        totals = {name: count + counters.get[name] for name, count in totals.items()}
-        log.info("run %s: step %d of %d, %s, %.1f images/s", run_id, done + 1, len(steps), totals,
-                 totals["success"] / (time.monotonic() - begun))
+    captioned = spark.sparkContext.accumulator(0)
+    with progress_messages(run_id, captioned, progress_s):
+        for done, step in enumerate(steps):
+            if done and deadline is not None and time.time() >= deadline:
+                break
+            submitted_at = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
+            results = caption_urls(spark, step, cache_path, f"{work}/{done}", transport_factory, model_factory,
+                                   key=key, partitions=partitions, deadline=deadline, captioned=captioned)
+            counters = Observation()
+            (results.select(F.lit(run_id).alias("run_id"), "ord", "url", "image_id", "result", "error_code",
+                            "error_detail", submitted_at.alias("submitted_at"), "finished_at", "worker", "hit", "class")
+             .observe(counters, F.count(F.lit(1)).alias("submitted"),
+                      *(F.count_if(F.col("class") == name).alias(name) for name in ("success", "unavailable", "error")))
+             .drop("class")
+             .write.mode("append").parquet(results_path))
+            totals = {name: count + counters.get[name] for name, count in totals.items()}
+            log.info("run %s: step %d of %d, %s, %.1f images/s", run_id, done + 1, len(steps), totals,
+                     totals["success"] / (time.monotonic() - begun))
+    if deadline is not None and time.time() >= deadline:
+        log.warning("run %s: stopped at its time limit; run it again to go on", run_id)
     stored = spark.read.parquet(results_path)
     csv_rows = (stored.filter(F.col("image_id").isNotNull())
                 .select("run_id", "ord", F.col("image_id").alias("ImageID"), F.col("result").alias("Caption"),

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import csv
 import glob
+import logging
 import os
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from captionflow.operators.captioning import caption_images
-from captionflow.operators.fetch import Response, TransportError
+from captionflow.operators.fetch import Response, TransportError, fetch_urls
+from captionflow.plans import captioning
 from captionflow.plans.captioning import caption_upload_items, caption_urls, rerun_failures, run_captioning
 from captionflow.sinks.csv import write_captions_csv
+from captionflow.sinks.image_cache import append_images, read_cache
 
 # The test doubles below run on executors, which cannot import this test module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -142,18 +146,77 @@ def test_a_run_stopped_by_its_time_limit_keeps_results_and_resumes(spark, scratc
     manifest, run_dir, cache = _rows(spark), os.path.join(scratch, "run"), os.path.join(scratch, "cache")
 
     def run(**limits):
-        return run_captioning(spark, manifest, cache, run_dir, "r1", fake_transport, fake_model, lines_per_step=3,
+        return run_captioning(spark, manifest, cache, run_dir, "r1", fake_transport, fake_model, lines_per_step=1,
                               **limits)
 
-    assert sorted(r.ord for r in run(timeout_s=0).collect()) == [0, 1, 2]
+    early = {r.ord for r in run(timeout_s=0).collect()}
+    assert len(early) < len(URLS)
     rows = run().collect()
     assert sorted(r.ord for r in rows) == list(range(len(URLS)))
     assert all(r.worker and r.finished_at >= r.submitted_at for r in rows)
-    assert len({r.submitted_at for r in rows}) == 3
+    assert len({r.submitted_at for r in rows}) > 3
     summary = spark.read.parquet(os.path.join(run_dir, "summary")).first()
     assert summary.duration_s > 0 and summary.images_per_s > 0
 
 
+def test_tasks_stop_at_their_deadline(spark):
+    deadline = time.time() + 12
+
+    def slow_transport():
+        """Made-up web where one host answers only long after the deadline."""
+        def get(url, timeout):
+            time.sleep(90 if "slow" in url else 0)
+            return Response(200, PNG_1X1)
+        return get
+
+    class SlowModel(FakeModel):
+        """Made-up captioner whose first call lasts until the deadline."""
+
+        def generate(self, images):
+            time.sleep(max(deadline - time.time(), 0))
+            return super().generate(images)
+
+    urls = spark.createDataFrame([(str(i), "slow" if i == 3 else "fast") for i in range(20)], "fetch_key string, url string")
+    answered = fetch_urls(urls, slow_transport, threads=2, partitions=1, deadline=deadline - 6).collect()
+    assert {r.fetch_key for r in answered} == {str(i) for i in range(20) if i != 3}
+    images = spark.createDataFrame([(i, PNG_1X1) for i in range(50)], "id int, content binary")
+    done = caption_images(images, SlowModel, keep=("id",), partitions=1, deadline=deadline).count()
+    assert done == 16
+    assert time.time() < deadline + 30
+
+
+def test_each_step_reads_only_its_part_of_the_cache(spark, scratch, monkeypatch):
+    manifest = spark.range(400).select(F.col("id").alias("ord"), F.format_string("http://h/p/%d.jpg", "id").alias("url"))
+    cache, read = os.path.join(scratch, "cache"), []
+    known = manifest.select(F.sha2("url", 256).alias("cache_key"), F.lit(PNG_1X1).alias("content"),
+                            F.current_timestamp().alias("written_at"))
+    append_images(known.limit(300), cache)
+
+    def reading(spark_, path, buckets=None):
+        found = read_cache(spark_, path, buckets)
+        read.append((set(buckets), found))
+        return found
+
+    monkeypatch.setattr(captioning, "read_cache", reading)
+    results = run_captioning(spark, manifest, cache, os.path.join(scratch, "run"), "r1", fake_transport, fake_model,
+                             lines_per_step=150)
+    assert results.select("ord").distinct().count() == 400 and results.filter("hit").count() == 300
+    assert len(read) > 1
+    assert sum(len(buckets) for buckets, _ in read) == len(set().union(*(buckets for buckets, _ in read)))
+    for buckets, found in read:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_progress_is_logged_while_a_step_runs(spark, caplog):
+    counter = spark.sparkContext.accumulator(0)
+    images = spark.createDataFrame([(PNG_1X1,)] * 40, "content binary")
+    with caplog.at_level(logging.INFO, logger="captionflow"), captioning.progress_messages("r1", counter, 0.05):
+        caption_images(images, fake_model, partitions=4, captioned=counter).count()
+        time.sleep(0.3)
+    assert any("40 images captioned" in r.getMessage() for r in caplog.records)
+
+
 def test_failures_are_run_again_until_nothing_changes(spark, scratch):
     urls = spark.createDataFrame([(url,) for url in URLS[:4]], "url string")
     rounds = rerun_failures(spark, urls, os.path.join(scratch, "cache"), os.path.join(scratch, "work"),

@@ -12,8 +12,8 @@ from pyspark import cloudpickle
 
 from captionflow.operators.fetch import Response, fetch_urls
 from captionflow.operators.images import _lzw_pixels
-from captionflow.plans.captioning import read_cache
 from captionflow.sinks.csv import write_captions_csv
+from captionflow.sinks.image_cache import read_cache
 from captionflow.sinks.tables import append_new_keys
 
 # Workers can't import this module, so its functions travel by value.
@@ -33,7 +33,7 @@ def test_an_unreadable_table_is_an_error_and_not_a_new_table(spark, scratch):
     with pytest.raises(Exception):
         append_new_keys(rows, broken, ["key"])
     with pytest.raises(Exception):
-        read_cache(spark, broken)
+        read_cache(spark, broken).collect()
     assert os.listdir(broken) == ["part-0.parquet"]
 
 
