@@ -271,14 +271,13 @@ def rerun_failures(spark: SparkSession, urls: DataFrame, cache_path: str, work_d
 
 
 def caption_upload_items(items_with_bytes: DataFrame, model_factory: Callable[[], Any] = blip_factory,
-                         partitions: int | None = None) -> DataFrame:
-    """Caption registered upload items from their bytes: ``job_id, ordinal, result, finished_at``.
+                         partitions: int | None = None, key: tuple[str, ...] = job_ops.ITEM_KEY) -> DataFrame:
+    """Caption upload items from their bytes: ``key..., result, finished_at``.
 
     Empty bytes and decode or model failures become the upload path's error texts.
     """
-    captions = caption_images(items_with_bytes, model_factory, keep=("job_id", "ordinal"), partitions=partitions)
-    return captions.select("job_id", "ordinal",
-                           F.coalesce("caption", upload_error_text("error_code", "error_detail")).alias("result"),
+    captions = caption_images(items_with_bytes, model_factory, keep=key, partitions=partitions)
+    return captions.select(*key, F.coalesce("caption", upload_error_text("error_code", "error_detail")).alias("result"),
                            F.current_timestamp().alias("finished_at"))
 
 
@@ -301,6 +300,24 @@ def upload_caption_job(spark: SparkSession, files: DataFrame, out_dir: str,
     return job_ops.results_page(merged)
 
 
+def resume_upload_jobs(spark: SparkSession, files: DataFrame, results: DataFrame, new_results_path: str,
+                       model_factory: Callable[[], Any] = blip_factory, partitions: int | None = None) -> DataFrame:
+    """Caption the items of admitted requests that have no result yet: ``job_id, ordinal, filename, result, resumed``.
+
+    Only the bytes of those items are read.  Their results are stored at
+    ``new_results_path`` in the form of ``results``, to be added to them;
+    recorded results stay as they are.  With all results recorded, nothing is
+    captioned.
+    """
+    items = job_ops.merge_results(job_ops.register_items(files), results).checkpoint()
+    open_items = items.filter(F.col("result").isNull()).select("job_id", "ordinal", "position")
+    with_bytes = open_items.join(files.select("job_id", "position", "content"), ["job_id", "position"])
+    caption_upload_items(with_bytes, model_factory, partitions).write.mode("overwrite").parquet(new_results_path)
+    new = spark.read.parquet(new_results_path).select("job_id", "ordinal", F.col("result").alias("_new"))
+    return items.join(new, list(job_ops.ITEM_KEY), "left").select(
+        "job_id", "ordinal", "filename", F.coalesce("result", "_new").alias("result"),
+        F.col("result").isNull().alias("resumed"))
+
 
 def clean_caption_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw model texts cleaned for the captions CSV (the ``documents`` table stands for raw model output)."""

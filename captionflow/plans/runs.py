@@ -81,7 +81,7 @@ def error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.error_breakdown(_tasks(spark, base_dir))
 
 
-_BATCH_CODE_SQL = """CASE WHEN result = 'ERROR_EMPTY_URL' THEN 'empty_url'
+BATCH_CODE_SQL = """CASE WHEN result = 'ERROR_EMPTY_URL' THEN 'empty_url'
   WHEN result = 'ERROR_ID_EXTRACTION_FAILED' THEN 'no_id'
   WHEN result = 'URL Unavailable' THEN 'unavailable'
   WHEN starts_with(result, 'ERROR_DOWNLOAD_HTTP_') AND length(result) > 20 THEN 'http'
@@ -95,7 +95,7 @@ _BATCH_DETAIL_SQL = """CASE
 
 ERROR_BREAKDOWN_SQL = f"""
 WITH t AS (SELECT run_id, CASE WHEN finished_at IS NULL THEN 'pending' WHEN result IS NULL THEN 'crashed'
-                  ELSE coalesce({_BATCH_CODE_SQL}, 'caption') END AS outcome FROM ({TASKS_SQL}))
+                  ELSE coalesce({BATCH_CODE_SQL}, 'caption') END AS outcome FROM ({TASKS_SQL}))
 SELECT run_id, outcome, count(*) AS tasks, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
 FROM t GROUP BY run_id, outcome
 """
@@ -223,7 +223,7 @@ _UPLOAD_DETAIL_SQL = """CASE
   WHEN starts_with(result, 'ERROR: Task failed - ') AND length(result) > 21 THEN substr(result, 22) END"""
 
 PARSE_RESULT_SQL = f"""
-SELECT 'batch' AS path, result, count(*) AS n_rows, {_BATCH_CODE_SQL} AS error_code,
+SELECT 'batch' AS path, result, count(*) AS n_rows, {BATCH_CODE_SQL} AS error_code,
        {_BATCH_DETAIL_SQL} AS error_detail FROM run_log WHERE result IS NOT NULL GROUP BY result
 UNION ALL
 SELECT 'upload' AS path, result, count(*) AS n_rows, {_UPLOAD_CODE_SQL} AS error_code,

@@ -46,11 +46,12 @@ class BatchLog:
     """A Parquet folder holding the rows of every micro-batch under ``batch_id=<n>``.
 
     Writing batch ``n`` replaces only that batch's folder, so a batch applied
-    twice (a restart replays the last one) leaves the log unchanged.
+    twice (a restart replays the last one) leaves the log unchanged.  Columns
+    named ``within`` split that folder further.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, within: tuple[str, ...] = ()):
+        self.path, self.within = path, within
 
     def write(self, rows: DataFrame, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
         """Write one batch; ``sort_by`` orders rows inside files so readers filtering on it skip row groups."""
@@ -58,7 +59,7 @@ class BatchLog:
         if sort_by:
             rows = rows.sortWithinPartitions(*sort_by)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.path))
+         .partitionBy(BATCH_COL, *self.within).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch has rows; a batch without rows leaves no folder."""

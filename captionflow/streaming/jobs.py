@@ -1,9 +1,7 @@
-"""Upload jobs as streams: result merging, progress, and registration of whole requests."""
+"""Results of upload jobs as a stream: merged into the items, with the progress of each job."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,77 +134,6 @@ class JobResultsStream:
         return ops.progress_columns(per_job)
 
 
-class UploadStream:
-    """Uploaded files arriving as a stream; requests are registered once whole.
-
-    Files are logged per micro-batch without their bytes (name, size, time).
-    A request counts as whole when the stream has ended (:meth:`finish`), or,
-    when ``settle_s`` is given, once no file of it arrived for that many
-    seconds of upload time before the newest file seen (use it only when the
-    uploader finishes a request within that time).  Admission always looks
-    at all logged files of the request, so one that grows past the size limit
-    by its last files is never admitted.
-    """
-
-    def __init__(self, spark: SparkSession, files_path: str, out_dir: str, settle_s: int | None = None,
-                 max_files_per_trigger: int | None = None):
-        self.spark, self.source = spark, files_path
-        self.out_dir = out_dir.rstrip("/")
-        self.settle_s, self.max_files = settle_s, max_files_per_trigger
-        self.files_log = BatchLog(f"{self.out_dir}/files")
-        self.items_log = BatchLog(f"{self.out_dir}/items")
-        # What finish() registers is kept apart, so a later micro-batch can't replace it.
-        self.final_log = BatchLog(f"{self.out_dir}/final_items")
-
-    def files(self) -> DataFrame:
-        return self.files_log.read(self.spark).drop(BATCH_COL).dropDuplicates(["job_id", "position"])
-
-    def _register(self, whole_jobs: DataFrame, log: BatchLog, batch_id: int) -> None:
-        files = self.files().join(whole_jobs, "job_id", "left_semi")
-        for earlier in (self.items_log, self.final_log):
-            if earlier.exists(self.spark):
-                known = earlier.read(self.spark)
-                if earlier is log:
-                    known = known.filter(F.col(BATCH_COL) != batch_id)
-                files = files.join(known.select("job_id").distinct(), "job_id", "left_anti")
-        log.write(ops.register_items(files), batch_id)
-
-    def registered(self) -> DataFrame | None:
-        """The items registered so far; None if there are none."""
-        logs = [log.read(self.spark).drop(BATCH_COL) for log in (self.items_log, self.final_log)
-                if log.exists(self.spark)]
-        return reduce(DataFrame.unionByName, logs) if logs else None
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.files_log.write(batch, batch_id)
-        if self.settle_s is None or not self.files_log.exists(self.spark):
-            return
-        files = self.files()
-        newest_us = files.agg(F.unix_micros(F.max("received_at")).alias("_newest")).first()["_newest"]
-        if newest_us is None:
-            return
-        cutoff = F.timestamp_micros(F.lit(newest_us - int(self.settle_s) * 1_000_000))
-        whole = (files.groupBy("job_id").agg(F.max("received_at").alias("_last"))
-                 .filter(F.col("_last") <= cutoff).select("job_id"))
-        self._register(whole, self.items_log, batch_id)
-
-    def run(self, timeout_s: float | None = None):
-        stream = table_stream(self.spark, self.source, self.max_files)
-        slim = stream.select("job_id", "position", "filename",
-                             F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("n_bytes"), "received_at")
-        return run_stream(slim, f"{self.out_dir}/checkpoint", self._on_batch, "append", timeout_s)
-
-    def finish(self) -> None:
-        """Register every request not registered yet: the stream has ended, so all are whole."""
-        if self.files_log.exists(self.spark):
-            finished = batch_ids(self.spark, self.final_log.path)
-            self._register(self.files().select("job_id").distinct(), self.final_log, finished[-1] + 1 if finished else 0)
-
-    def items(self) -> DataFrame:
-        """Items of every admitted request over all files logged so far."""
-        return ops.register_items(self.files())
-
-
 def stream_merge_job_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upload results merged into the item table as they arrive as a stream; the final table."""
     items = ops.register_items(spark.read.parquet(table_path(base_dir, "upload_files")))
@@ -223,11 +150,3 @@ def stream_job_progress(spark: SparkSession, base_dir: str) -> DataFrame:
                            scratch_path(spark, "stream-job-progress"))
     job.run()
     return job.progress()
-
-
-def stream_register_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upload requests admitted and registered as their files arrive as a stream; the final items."""
-    job = UploadStream(spark, table_path(base_dir, "upload_files"), scratch_path(spark, "stream-register-uploads"))
-    job.run()
-    job.finish()
-    return job.items()

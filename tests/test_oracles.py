@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from captionflow.plans import cache, captioning, jobs, manifest, metrics, runs
+from captionflow.plans import cache, captioning, dataset, jobs, manifest, metrics, runs
 
 from oracle import assert_matches
 
@@ -42,6 +42,9 @@ CASES = [
     (runs.worker_throughput, runs.WORKER_THROUGHPUT_SQL),
     (runs.cache_savings, runs.CACHE_SAVINGS_SQL),
     (runs.caption_vocabulary, runs.CAPTION_VOCABULARY_SQL),
+    (dataset.captioned_dataset, dataset.CAPTIONED_DATASET_SQL),
+    (dataset.next_run_manifest, dataset.NEXT_RUN_MANIFEST_SQL),
+    (dataset.search_captions, dataset.SEARCH_CAPTIONS_SQL),
     (cache.cache_lookup, cache.CACHE_LOOKUP_SQL),
     (cache.cache_collisions, cache.CACHE_COLLISIONS_SQL),
     (cache.consolidate_cache, cache.CONSOLIDATE_CACHE_SQL),

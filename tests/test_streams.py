@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import sys
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from captionflow.operators import jobs as job_ops
 from captionflow.operators import runs as run_ops
-from captionflow.streaming.jobs import JobResultsStream, UploadStream
+from captionflow.streaming.jobs import JobResultsStream
 from captionflow.streaming.metrics import SampleStream
 from captionflow.streaming.runs import RunCounterStream, RunLogStream
+from captionflow.streaming.uploads import UploadStream
 from captionflow.plans import metrics as metric_plans
 
 from oracle import spark_rows
 
+# The captioner below runs on executors, which cannot import this test module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _split(table_path: str, folder: str, parts: int) -> str:
     """Write the table as ``parts`` files in table order, so a stream sees several micro-batches."""
@@ -72,14 +80,50 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     assert spark_rows(job.progress()) == spark_rows(job_ops.job_progress(batch))
 
 
-def test_upload_stream_registers_whole_requests(spark, odd, scratch):
-    src = _split(f"{odd}/upload_files.parquet", os.path.join(scratch, "files"), 5)
-    job = UploadStream(spark, src, os.path.join(scratch, "out"), max_files_per_trigger=2)
-    job.run()
-    job.finish()
-    expected = spark_rows(job_ops.register_items(spark.read.parquet(f"{odd}/upload_files.parquet")))
-    assert spark_rows(job.items()) == expected
-    assert spark_rows(job.registered()) == expected
+def test_items_are_current_after_every_batch_of_uploads(spark, odd, scratch):
+    src, live = _split(f"{odd}/upload_files.parquet", os.path.join(scratch, "files"), 4), os.path.join(scratch, "live")
+    for name in sorted(os.listdir(src)):
+        _add_file(src, live, name)
+        job = UploadStream(spark, live, os.path.join(scratch, "out"))
+        job.run()
+        assert spark_rows(job.items()) == spark_rows(job_ops.register_items(spark.read.parquet(live)))
+
+
+def test_later_files_renumber_and_withdraw_items(spark, scratch):
+    received = dt.datetime(2026, 1, 1)
+    # Made-up uploads: a later file comes first, one makes its request too large, one first file has no name.
+    batches = [[("a", 2, "c.png", b"c"), ("big", 0, "x.png", b"x"), ("none", 1, "y.png", b"y"), ("late", 0, "z.pdf", b"z")],
+               [("a", 0, "a.png", b"a"), ("a", 1, "b.txt", b"b")],
+               [("big", 1, "more.gif", bytes(100 * 1024 * 1024)), ("none", 0, "", b"n"), ("late", 1, "w.jpg", b"w")]]
+    expected = [[("a", 0, "c.png"), ("big", 0, "x.png"), ("none", 0, "y.png")],
+                [("a", 0, "a.png"), ("a", 1, "c.png"), ("big", 0, "x.png"), ("none", 0, "y.png")],
+                [("a", 0, "a.png"), ("a", 1, "c.png"), ("late", 0, "w.jpg")]]
+    live, seen = os.path.join(scratch, "live"), os.path.join(scratch, "seen")
+    os.makedirs(live)
+    os.makedirs(seen)
+
+    class Model:
+        """Made-up captioner that says what the file holds, and notes each file that it sees."""
+
+        def decode(self, data):
+            return data
+
+        def generate(self, images):
+            for data in images:
+                with open(os.path.join(seen, data.decode()), "x"):
+                    pass
+            return [f"shows {data.decode()}" for data in images]
+
+    for i, (files, items) in enumerate(zip(batches, expected)):
+        table = pa.Table.from_pylist(
+            [dict(zip(("job_id", "position", "filename", "content", "received_at"), (*file, received))) for file in files],
+            pa.schema([("job_id", pa.string()), ("position", pa.int32()), ("filename", pa.string()),
+                       ("content", pa.binary()), ("received_at", pa.timestamp("us", "UTC"))]))
+        pq.write_table(table, os.path.join(live, f"part-{i}.parquet"))
+        job = UploadStream(spark, live, os.path.join(scratch, "out"), Model)
+        job.run()
+        results = sorted(tuple(r) for r in job.results().collect())
+        assert results == [(*item, f"shows {item[2][0]}") for item in items]
 
 
 def test_sample_stream_with_late_block_equals_batch(spark, odd, scratch):
@@ -139,16 +183,3 @@ def test_results_stream_survives_batches_that_change_nothing(spark, sf001, scrat
     assert deliver(results) == expected
     assert deliver(results) == expected
     assert deliver(results.limit(0)) == expected
-
-
-def test_settled_uploads_keep_what_finish_registered(spark, odd, scratch):
-    files = spark.read.parquet(f"{odd}/upload_files.parquet")
-    source, out = os.path.join(scratch, "files"), os.path.join(scratch, "out")
-    first_job = files.agg(F.min("job_id")).first()[0]
-    # No request has settled when the first file ends, so only finish() registers it.
-    for part in (files.filter(F.col("job_id") == first_job), files.filter(F.col("job_id") != first_job)):
-        part.coalesce(1).write.mode("append").parquet(source)
-        job = UploadStream(spark, source, out, settle_s=10**6)
-        job.run()
-        job.finish()
-    assert spark_rows(job.registered()) == spark_rows(job_ops.register_items(files))
