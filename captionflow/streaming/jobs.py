@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators import jobs as ops
 from ..session import path_exists, scratch_path, table_path
-from .core import BATCH_COL, BatchLog, batch_ids, run_stream, table_stream
-
-
-def _merge_result_versions(versions: DataFrame) -> DataFrame:
-    first = versions.groupBy(*ops.ITEM_KEY).agg(F.min(F.struct("finished_at", "result")).alias("_r"))
-    return first.select(*ops.ITEM_KEY, F.col("_r.result").alias("result"), F.col("_r.finished_at").alias("finished_at"))
-
-
-# State of one job: per item (by ordinal), its first recorded result so far as (finished us, result).
-ITEM_STATE_SCHEMA = "ordinals array<int>, finished_us array<bigint>, results array<string>"
-# An item whose first result changed in a micro-batch; ``is_new`` marks its first result ever.
-ITEM_CHANGE_SCHEMA = "job_id string, ordinal int, result string, finished_us bigint, is_new boolean"
-
-
-def track_items(key, frames, state):
-    """New result rows of one job: keep each item's earliest-timed result (ties by smallest text)
-    and emit the items whose first result changed."""
-    items = {}
-    if state.exists:
-        ordinals, finished, results = state.get
-        items = {o: (f, r) for o, f, r in zip(ordinals, finished, results)}
-    changed = {}
-    for frame in frames:
-        for o, fin, result in zip(frame["ordinal"], frame["finished_us"], frame["result"]):
-            o, cand = int(o), (int(fin), result)
-            cur = items.get(o)
-            if cur is None or cand < tuple(cur):
-                changed.setdefault(o, cur is None)
-                items[o] = cand
-    if not changed:
-        return
-    ordinals = sorted(items)
-    state.update((ordinals, [items[o][0] for o in ordinals], [items[o][1] for o in ordinals]))
-    rows = sorted(changed.items())
-    yield pd.DataFrame({"job_id": [key[0]] * len(rows), "ordinal": [o for o, _ in rows],
-                        "result": [items[o][1] for o, _ in rows], "finished_us": [items[o][0] for o, _ in rows],
-                        "is_new": [new for _, new in rows]})
+from .core import BATCH_COL, BatchLog, run_stream, table_stream
+
+# Maps as state need this state store.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# An item whose first result changed, and how many items of its job have one now.
+CHANGE_SCHEMA = "job_id string, ordinal int, result string, finished_at timestamp, done bigint"
+
+
+class FirstResults(StatefulProcessor):
+    """First recorded result of each item of one job: the earliest-timed one, ties by smallest text.
+
+    Items are entries of a map and their number stands beside it, so a new result
+    reads and writes its own entry only.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.firsts = handle.getMapState("firsts", "ordinal int", "finished_us bigint, result string")
+        self.done = handle.getValueState("done", "items bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # Of the new rows only the first result of each item counts.
+        new: dict[int, tuple[int, str]] = {}
+        for frame in rows:
+            for ordinal, *found in zip(frame["ordinal"].tolist(), frame["finished_us"].tolist(), frame["result"]):
+                new[ordinal] = min(new.get(ordinal, tuple(found)), tuple(found))
+        before = self.done.get()[0] if self.done.exists() else 0
+        done, changed = before, []
+        for ordinal, found in sorted(new.items()):
+            known = self.firsts.containsKey((ordinal,))
+            if not known or found < tuple(self.firsts.getValue((ordinal,))):
+                self.firsts.updateValue((ordinal,), found)
+                changed.append((key[0], ordinal, found[1], pd.Timestamp(found[0], unit="us", tz="UTC")))
+            done += not known
+        if done != before:
+            self.done.update((done,))
+        if changed:
+            yield pd.DataFrame(changed, columns=["job_id", "ordinal", "result", "finished_at"]).assign(done=done)
+
+    def close(self) -> None:
+        pass
 
 
 class JobResultsStream:
     """Results of upload items arriving as a stream, merged into the item table.
 
-    State per job (``applyInPandasWithState``; a job's items are bounded by
-    the upload limit) keeps each item's first recorded result; a result
-    arriving late but timed earlier still wins.
-    Each micro-batch writes the changed results, the merged rows of those
-    items and the progress of their jobs, from per-job done counters that are
-    updated by the batch alone.  ``items`` is the static item table of
-    admitted requests; results matching no item are ignored.
+    ``items`` is the static item table of admitted requests; results that match
+    no item are ignored.  A result arriving late but timed earlier still wins.
+    The log under ``out_dir/changes`` has a folder per micro-batch, which holds
+    the changed items and the number of done items of their jobs: a batch reads
+    and writes nothing of other jobs.  State is kept in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, results_path: str, items: DataFrame, out_dir: str,
@@ -65,37 +69,7 @@ class JobResultsStream:
         self.spark, self.source, self.items = spark, results_path, items
         self.out_dir = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
-        self.results_log = BatchLog(f"{self.out_dir}/result_versions")
-        self.item_log = BatchLog(f"{self.out_dir}/item_updates")
-        self.done_log = BatchLog(f"{self.out_dir}/done_counters")
-        self.progress_log = BatchLog(f"{self.out_dir}/progress_updates")
-
-    def _previous_done(self, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in batch_ids(self.spark, self.done_log.path) if b < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={earlier[-1]}").drop(BATCH_COL)
-
-    def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("finished_at", F.timestamp_micros("finished_us")).drop("finished_us")
-        self.results_log.write(changes, batch_id)
-        changes = self.results_log.read_batch(self.spark, batch_id, changes)
-        merged = self.items.join(changes.drop("is_new"), list(ops.ITEM_KEY)).select(
-            "job_id", "ordinal", "position", "filename", "result", "finished_at")
-        self.item_log.write(merged, batch_id)
-        new_done = (changes.filter("is_new").select(*ops.ITEM_KEY)
-                    .join(self.items.select(*ops.ITEM_KEY), list(ops.ITEM_KEY), "left_semi")
-                    .groupBy("job_id").agg(F.count(F.lit(1)).alias("done")))
-        previous = self._previous_done(batch_id)
-        done = new_done if previous is None else (
-            previous.unionByName(new_done).groupBy("job_id").agg(F.sum("done").alias("done")))
-        self.done_log.write(done.coalesce(1), batch_id)
-        touched = new_done.select("job_id")
-        totals = self.items.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
-        current = self.done_log.read_batch(self.spark, batch_id, done)
-        progress = (totals.join(touched, "job_id", "left_semi").join(current, "job_id", "left")
-                    .select("job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done")))
-        self.progress_log.write(ops.progress_columns(progress), batch_id)
+        self.changes = BatchLog(f"{self.out_dir}/changes")
 
     def _stored_items(self) -> None:
         """Write the item table once under ``out_dir/items`` so micro-batches read it instead of recomputing it."""
@@ -108,30 +82,38 @@ class JobResultsStream:
         self._stored_items()
         stream = table_stream(self.spark, self.source, self.max_files).select(
             "job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"))
-        changes = stream.groupBy("job_id").applyInPandasWithState(
-            track_items, ITEM_CHANGE_SCHEMA, ITEM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        return run_stream(changes, f"{self.out_dir}/checkpoint", self._on_batch, "append", timeout_s)
+        known = stream.join(self.items.select(*ops.ITEM_KEY), list(ops.ITEM_KEY))
+        previous = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            changes = known.groupBy("job_id").transformWithStateInPandas(
+                FirstResults(), CHANGE_SCHEMA, "append", "none")
+            return run_stream(changes, f"{self.out_dir}/checkpoint", self.changes.write, "append", timeout_s)
+        finally:
+            self.spark.conf.set(STATE_STORE, previous) if previous else self.spark.conf.unset(STATE_STORE)
+
+    def _latest(self, key: list[str], *values: str) -> DataFrame:
+        """Per key the values of the last micro-batch that changed it."""
+        found = self.changes.read(self.spark).groupBy(*key).agg(F.max(F.struct(BATCH_COL, *values)).alias("_last"))
+        return found.select(*key, *(F.col(f"_last.{name}").alias(name) for name in values))
 
     def item_table(self) -> DataFrame:
         """The item table with each item's first recorded result so far."""
-        if not self.results_log.exists(self.spark):
-            return self.items.select("job_id", "ordinal", "position", "filename",
-                                     F.lit(None).cast("string").alias("result"),
-                                     F.lit(None).cast("timestamp").alias("finished_at"))
-        first = _merge_result_versions(self.results_log.read(self.spark).drop(BATCH_COL))
-        return self.items.join(first, list(ops.ITEM_KEY), "left").select(
-            "job_id", "ordinal", "position", "filename", "result", "finished_at")
+        columns = ("job_id", "ordinal", "position", "filename", "result", "finished_at")
+        if not self.changes.exists(self.spark):
+            return self.items.withColumns({"result": F.lit(None).cast("string"),
+                                           "finished_at": F.lit(None).cast("timestamp")}).select(*columns)
+        return self.items.join(self._latest(list(ops.ITEM_KEY), "result", "finished_at"), list(ops.ITEM_KEY),
+                               "left").select(*columns)
 
     def progress(self) -> DataFrame:
-        """Progress of every admitted job: the latest done counters against each job's items."""
+        """Progress of every admitted job so far."""
         totals = self.items.groupBy("job_id").agg(F.count(F.lit(1)).alias("total"))
-        ids = batch_ids(self.spark, self.done_log.path)
-        if not ids:
-            return ops.progress_columns(totals.withColumn("done", F.lit(0).cast("bigint")))
-        done = self.spark.read.parquet(f"{self.done_log.path}/{BATCH_COL}={ids[-1]}").drop(BATCH_COL)
-        per_job = totals.join(done, "job_id", "left").select(
-            "job_id", "total", F.coalesce("done", F.lit(0)).cast("bigint").alias("done"))
-        return ops.progress_columns(per_job)
+        if self.changes.exists(self.spark):
+            totals = totals.join(self._latest(["job_id"], "done"), "job_id", "left")
+        else:
+            totals = totals.withColumn("done", F.lit(0))
+        return ops.progress_columns(totals.withColumn("done", F.coalesce("done", F.lit(0)).cast("bigint")))
 
 
 def stream_merge_job_results(spark: SparkSession, base_dir: str) -> DataFrame:

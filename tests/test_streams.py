@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from captionflow.operators import jobs as job_ops
 from captionflow.operators import runs as run_ops
-from captionflow.streaming.jobs import JobResultsStream
+from captionflow.streaming.core import batch_ids
+from captionflow.streaming.jobs import CHANGE_SCHEMA, JobResultsStream
 from captionflow.streaming.metrics import SampleStream
 from captionflow.streaming.runs import RunCounterStream, RunLogStream
 from captionflow.streaming.uploads import UploadStream
@@ -67,12 +68,10 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     job = JobResultsStream(spark, src, items, os.path.join(scratch, "out"), max_files_per_trigger=1)
     job.run()
     before = spark_rows(job.item_table())
-    last = job.results_log.read(spark).agg({"batch_id": "max"}).first()[0]
-    # Replay the last micro-batch, as a restart after a failed commit would.
-    replay = (spark.read.parquet(f"{job.results_log.path}/batch_id={last}")
-              .select("job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"), "is_new"))
     progress_before = spark_rows(job.progress())
-    job._on_batch(replay, last)
+    last = batch_ids(spark, job.changes.path)[-1]
+    # Replay the last micro-batch, as a restart after a failed commit would.
+    job.changes.write(spark.createDataFrame(job.changes.read_batch(spark, last, items).toPandas(), CHANGE_SCHEMA), last)
     assert spark_rows(job.progress()) == progress_before
     assert spark_rows(job.item_table()) == before
     batch = job_ops.merge_results(items, spark.read.parquet(f"{sf001}/job_results.parquet"))
@@ -80,6 +79,27 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     assert spark_rows(job.progress()) == spark_rows(job_ops.job_progress(batch))
 
 
+def test_a_batch_of_results_writes_only_its_own_jobs(spark, scratch):
+    items = spark.createDataFrame([(job, i, i, f"{i}.png") for job in ("a", "b") for i in range(2)],
+                                  "job_id string, ordinal int, position int, filename string")
+    source, early = os.path.join(scratch, "results"), dt.datetime(2026, 1, 1)
+    late = early + dt.timedelta(hours=1)
+    # Made-up results: the last batch repeats one, brings an earlier-timed one, and one of no known item.
+    batches = [[("a", 0, "late", late), ("a", 1, "one", early)], [("b", 0, "b", late)],
+               [("a", 0, "early", early), ("a", 1, "one", early), ("b", 7, "x", early)]]
+    job = JobResultsStream(spark, source, items, os.path.join(scratch, "out"))
+    touched = []
+    for rows in batches:
+        spark.createDataFrame(rows, "job_id string, ordinal int, result string, finished_at timestamp").coalesce(
+            1).write.mode("append").parquet(source)
+        job.run()
+        last = batch_ids(spark, job.changes.path)[-1]
+        touched.append(sorted((r.job_id, r.ordinal, r.done) for r in job.changes.read_batch(spark, last, items).collect()))
+    assert touched == [[("a", 0, 2), ("a", 1, 2)], [("b", 0, 1)], [("a", 0, 2)]]
+    assert {(r.job_id, r.done, r.status) for r in job.progress().collect()} == {("a", 2, "complete"), ("b", 1, "processing")}
+    assert sorted(r.result or "" for r in job.item_table().collect()) == ["", "b", "early", "one"]
+
+
 def test_items_are_current_after_every_batch_of_uploads(spark, odd, scratch):
     src, live = _split(f"{odd}/upload_files.parquet", os.path.join(scratch, "files"), 4), os.path.join(scratch, "live")
     for name in sorted(os.listdir(src)):
