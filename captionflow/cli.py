@@ -56,11 +56,16 @@ def caption_run_command(spark, manifest_path: str, cache_path: str, run_dir: str
 
 
 def caption_uploads_command(spark, uploads: str, output: str, **components) -> None:
-    """Caption a folder of upload requests; the results page goes to ``output/page``."""
+    """Caption a folder of upload requests; the results page goes to ``output/page``.
+
+    The files are read once and stored as a table under ``output/files``.
+    """
     from .plans.captioning import upload_caption_job
     from .sources.uploads import read_upload_dirs
-    page = upload_caption_job(spark, read_upload_dirs(spark, uploads), output, **components)
-    page.write.mode("overwrite").parquet(f"{output.rstrip('/')}/page")
+    output = output.rstrip("/")
+    read_upload_dirs(spark, uploads).write.mode("overwrite").parquet(f"{output}/files")
+    page = upload_caption_job(spark, spark.read.parquet(f"{output}/files"), output, **components)
+    page.write.mode("overwrite").parquet(f"{output}/page")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -90,10 +90,15 @@ def test_registration_tables_and_upload_folders(spark, sf001, scratch):
     assert jobs.agg(F.sum("n_items")).first()[0] == items.count()
     root = os.path.join(scratch, "uploads")
     # made-up request folders with a few small files
-    for job, names in {"job1": ["b.png", "a.jpg", "c.gif"], "job2": ["x.JPEG"]}.items():
+    for job, names in {"job1": ["b.png", "a.jpg", "c.gif", ".d.png", "_e.png"], "job2": ["x.JPEG"], "empty": []}.items():
         os.makedirs(os.path.join(root, job))
         for name in names:
             with open(os.path.join(root, job, name), "wb") as fh:
                 fh.write(b"\x89PNG")
-    scanned = sorted((r.job_id, r.position, r.filename) for r in read_upload_dirs(spark, root).collect())
-    assert scanned == [("job1", 0, "a.jpg"), ("job1", 1, "b.png"), ("job1", 2, "c.gif"), ("job2", 0, "x.JPEG")]
+    rows = read_upload_dirs(spark, root).collect()
+    assert sorted((r.job_id, r.position, r.filename) for r in rows) == [
+        ("job1", 0, ".d.png"), ("job1", 1, "_e.png"), ("job1", 2, "a.jpg"), ("job1", 3, "b.png"), ("job1", 4, "c.gif"),
+        ("job2", 0, "x.JPEG")]
+    assert all(bytes(r.content) == b"\x89PNG" and r.received_at for r in rows)
+    os.makedirs(os.path.join(scratch, "none"))
+    assert read_upload_dirs(spark, os.path.join(scratch, "none")).count() == 0
