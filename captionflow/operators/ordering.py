@@ -27,6 +27,21 @@ def block_of(col: str | Column, bits: int = DEFAULT_BLOCK_BITS) -> Column:
     return F.shiftright(c, bits)
 
 
+def running_totals(cells: DataFrame, group: str, inner: str, count: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``count`` over all cells before, in the order (group, inner).
+
+    One window sums inside each group and one over the group totals, so no task
+    holds all cells.
+    """
+    inside = Window.partitionBy(group).orderBy(inner).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    totals = cells.groupBy(group).agg(F.sum(count).alias("_total")).select(
+        F.col(group).alias("_group"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_earlier"))
+    summed = cells.withColumn("_inside", F.coalesce(F.sum(count).over(inside), F.lit(0)))
+    return summed.join(totals, F.col(group).eqNullSafe(F.col("_group"))).withColumn(
+        out, F.col("_inside") + F.col("_earlier")).drop("_group", "_inside", "_earlier")
+
+
 def assign_positions(df: DataFrame, cell_cols: Sequence[str | Column], order_cols: Sequence[str | Column],
                      out_col: str, first: int | None = None) -> DataFrame:
     """Add ``out_col``: 0-based position of each row in the order (cells, order_cols).

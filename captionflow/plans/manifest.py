@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import id_cache_key, image_id, is_not_blank, strip_text, url_cache_key
 from ..operators import manifest as mf
 from ..session import table_path
-from ..sources.shards import read_url_shards, scan_url_shards
+from ..sources.shards import first_rows, number_in_input_order, read_url_shards, scan_url_shards
 from .sql import MANIFEST_SQL, ORDERED_META_SQL, image_id_sql, strip_sql
 
 # Number of URLs kept by the first-N report.
@@ -77,8 +77,18 @@ WHERE url IS NOT NULL AND {strip_sql('url')} <> '' GROUP BY url
 
 
 def take_first_urls(spark: SparkSession, base_dir: str, n: int = FIRST_URLS_N) -> DataFrame:
-    """The first ``n`` distinct non-blank URLs in input order."""
-    return mf.take_first_urls(mf.distinct_urls(_scan(spark, base_dir)), n)
+    """The first ``n`` distinct non-blank URLs in input order.
+
+    Rows are read up to a cutoff only.  If they hold too few distinct URLs, it
+    moves on to four times as many rows.
+    """
+    rows = read_url_shards(spark, table_path(base_dir, "image_meta"))
+    read, enough = max(4 * n, 1), False
+    while not enough:
+        part, complete = first_rows(rows, read)
+        enough = complete or mf.drop_blank_urls(part).select("url").distinct().count() >= n
+        read *= 4
+    return mf.take_first_urls(mf.distinct_urls(number_in_input_order(part)), n)
 
 
 TAKE_FIRST_URLS_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from captionflow.functions.text import PY_WHITESPACE
 from captionflow.operators import manifest as mf
 from captionflow.operators.ordering import assign_positions, block_of, positions_by_key, take_first
+from captionflow.plans import manifest
 from captionflow.sinks.text import write_manifest_batches, write_url_list
-from captionflow.sources.shards import ShardError, scan_url_shards, union_shards
+from captionflow.sources.shards import ShardError, first_rows, number_in_input_order, scan_url_shards, union_shards
 from captionflow.sources.url_list import read_lines, scan_url_list
 
 
@@ -130,3 +132,28 @@ def test_manifest_of_any_size_holds_the_first_urls(spark, odd):
         built = sorted(tuple(r) for r in mf.build_manifest(rows, n).collect())
         from_ord = sorted(tuple(r) for r in mf.build_manifest(numbered, n).collect())
         assert built == from_ord == list(enumerate(urls[:n]))
+
+
+def test_rows_are_numbered_across_holes_and_repeated_numbers(spark):
+    pick = random.Random(6)
+    plain = [("a", n, f"{n:05d}", "u") for n in range(70_000)]
+    # Made-up shards: one starts late and has holes, one repeats numbers, one has a single row.
+    odd = [("b", n, "k", "u") for n in range(40_000, 80_000) if n % 7] + [("c", n // 2, f"{n:05d}", "u") for n in range(500)]
+    rows = [*plain, *odd, ("d", 9, "k", None)]
+    shuffled = spark.createDataFrame(pick.sample(rows, len(rows)), "shard string, shard_row bigint, image_key string, url string")
+    numbered = number_in_input_order(shuffled)
+    assert {(r.shard, r.shard_row, r.image_key): r.ord for r in numbered.select("shard", "shard_row", "image_key", "ord").collect()} == {
+        row[:3]: i for i, row in enumerate(sorted(rows, key=lambda row: row[:3]))}
+
+
+def test_the_first_urls_need_only_the_first_rows(spark, scratch):
+    rows = spark.range(200_000).select(
+        F.format_string("s%d", F.floor(F.col("id") / 100_000)).alias("shard"), (F.col("id") % 100_000).alias("shard_row"),
+        F.lit("k").alias("image_key"), F.format_string("http://h/%d.jpg", F.floor(F.col("id") / 20_000)).alias("url"))
+    part, complete = first_rows(rows, 40_000)
+    assert not complete and part.count() == 65_536
+    rows.write.parquet(f"{scratch}/image_meta.parquet")
+    # The first cell holds only two of the URLs, so the cutoff has to move on.
+    assert [(r["rank"], r.url, r.first_ord) for r in manifest.take_first_urls(spark, scratch, 6).orderBy("rank").collect()] == [
+        (i, f"http://h/{i}.jpg", 20_000 * i) for i in range(6)]
+    assert manifest.take_first_urls(spark, scratch, 50).count() == 10
