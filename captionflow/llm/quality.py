@@ -2,18 +2,20 @@
 
 The content view sees which byte trigrams the text is made of; the metadata view
 sees language, source, length and line layout.  Both are logistic regressions.
-In each round either view labels the unlabelled documents it is surest of, for
-the other to learn from.  At the end both are calibrated and combined on
-labelled documents that no round has used, and score every document.
+In each round both score all unlabelled documents, and each labels those that it
+is surest of for the other to learn from.  At the end both are calibrated and
+combined on labelled documents that no round has used, and score every document.
 
-The models are fitted on the driver on a sample of bounded size; features are
-computed, and documents scored, on the executors.
+Labelled documents are sampled, and a round adds a fixed number of examples, so
+the models can be fitted on the driver.  Features are computed, and documents
+scored, on the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,16 +26,15 @@ from captionflow.llm.logistic import fit_softmax
 from captionflow.llm.sampling import hashed_sample
 from captionflow.session import table_path
 
-CONTENT_SIZE = 512
+CONTENT_SIZE = 1024
 HASHED_VALUES = 64
 # Trigrams of usual text that are added to each document, so that a short one isn't judged by a few words.
 PRIOR_TRIGRAMS = 100
-# Documents, labelled and unlabelled, that the models are fitted on.
-SAMPLE_LABELLED = 4_000
-SAMPLE_UNLABELLED = 4_000
-ROUNDS = 3
-# In a round, a view labels this share of the unlabelled documents, if it is sure enough.
-TAUGHT_SHARE = 0.1
+# Labelled documents that the models are fitted on.
+SAMPLE_LABELLED = 6_000
+ROUNDS = 2
+# Of all unlabelled documents, a view labels so many of each class in a round, if it is sure enough.
+TAUGHT = 500
 SURE = 0.95
 KEEP_FROM = 0.5
 VIEW_COLUMNS = ("text", "lang", "source", "n_chars")
@@ -92,36 +93,35 @@ class QualityModel:
         return _chance(logits[0]), _chance(logits[1]), _chance(_logit(np.stack(logits, axis=1), self.combination))
 
 
-def co_train(content: np.ndarray, metadata: np.ndarray, quality: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; ``quality`` is 1, 0 or, for unlabelled rows, -1.  Both labels must occur."""
-    usual = (content / np.maximum(content.sum(axis=1, keepdims=True), 1)).mean(axis=0)
-    views = (smoothed(content, usual), metadata)
-    labelled = np.flatnonzero(quality >= 0)
-    held_out, train = labelled[::4], np.delete(labelled, np.s_[::4])
-    # What each view learns from: its labels so far, and the rows that have one.
-    known = [np.full(len(quality), -1), np.full(len(quality), -1)]
-    for labels in known:
-        labels[train] = quality[train]
-    usable = np.ones(len(quality), bool)
-    usable[held_out] = False
-
-    def fit(view: int) -> np.ndarray:
-        rows = np.flatnonzero(known[view] >= 0)
-        return fit_softmax(views[view][rows], known[view][rows], 2, l2=1e-5, steps=400)
-
-    for _ in range(rounds):
-        for view, other in ((0, 1), (1, 0)):
-            free = np.flatnonzero(usable & (known[other] < 0))
-            chance = _chance(_logit(views[view][free], fit(view)))
-            surest = np.argsort(-np.abs(chance - 0.5), kind="stable")[:int(TAUGHT_SHARE * usable.sum())]
-            surest = surest[np.abs(chance[surest] - 0.5) >= SURE - 0.5]
-            known[other][free[surest]] = chance[surest] > 0.5
-    weights = (fit(0), fit(1))
-    truth = quality[held_out]
-    logits = [_logit(x[held_out], w)[:, None] for x, w in zip(views, weights)]
-    calibrations = tuple(fit_softmax(x, truth, 2) for x in logits)
-    both = np.stack([_logit(x, c) for x, c in zip(logits, calibrations)], axis=1)
-    return QualityModel(usual, weights, calibrations, fit_softmax(both, truth, 2))
+class CoTraining:
+    """Both views while they learn; they start from labelled documents (``quality`` 0 or 1)."""
+
+    def __init__(self, content: np.ndarray, metadata: np.ndarray, quality: np.ndarray) -> None:
+        self.usual = (content / np.maximum(content.sum(axis=1, keepdims=True), 1)).mean(axis=0)
+        views = (smoothed(content, self.usual), metadata)
+        held_out = np.arange(len(quality)) % 4 == 0
+        self.held_out = [view[held_out] for view in views], quality[held_out]
+        self.examples = [[(view[~held_out], quality[~held_out])] for view in views]
+
+    def fit(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of both views by what they know so far."""
+        known = [[np.concatenate(column) for column in zip(*examples)] for examples in self.examples]
+        return tuple(fit_softmax(features, quality, 2, l2=1e-5, steps=400) for features, quality in known)
+
+    def teach(self, teacher: np.ndarray, content: np.ndarray, metadata: np.ndarray, quality: np.ndarray) -> None:
+        """Give each view the documents that the other one (``teacher``) has labelled."""
+        for view, features in enumerate((smoothed(content, self.usual), metadata)):
+            taught = teacher != view
+            self.examples[view].append((features[taught], quality[taught]))
+
+    def model(self) -> QualityModel:
+        """Both views, calibrated and combined on the documents held out."""
+        weights = self.fit()
+        views, truth = self.held_out
+        logits = [_logit(view, w)[:, None] for view, w in zip(views, weights)]
+        calibrations = tuple(fit_softmax(x, truth, 2) for x in logits)
+        both = np.stack([_logit(x, c) for x, c in zip(logits, calibrations)], axis=1)
+        return QualityModel(self.usual, weights, calibrations, fit_softmax(both, truth, 2))
 
 
 def _features(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -130,30 +130,71 @@ def _features(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.stack([metadata_features(*row) for row in zip(*values)]))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on a sample of ``docs``; None if the labels (doc_id, quality) don't show both classes."""
-    marks = hashed_sample(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), SAMPLE_LABELLED)
-    texts = docs.select("doc_id", *VIEW_COLUMNS)
-    labelled = texts.join(F.broadcast(marks), "doc_id")
-    others = hashed_sample(texts.join(labels.select("doc_id"), "doc_id", "left_anti"), SAMPLE_UNLABELLED)
-    sample = labelled.unionByName(others.withColumn("quality", F.lit(-1)))
-
+def _collect_features(docs: DataFrame, *marks: str) -> tuple[np.ndarray, ...]:
+    """Content and metadata features of a few documents, then their columns ``marks``, in order of their IDs."""
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
                 content, metadata = _features(rows)
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "quality": rows["quality"],
-                                    "content": [x.tobytes() for x in content],
-                                    "metadata": [x.tobytes() for x in metadata]})
+                yield rows[["doc_id", *marks]].assign(content=[x.tobytes() for x in content],
+                                                      metadata=[x.tobytes() for x in metadata])
+
+    schema = f"doc_id bigint, {''.join(f'{mark} int, ' for mark in marks)}content binary, metadata binary"
+    rows = docs.select("doc_id", *VIEW_COLUMNS, *marks).mapInPandas(features, schema).toPandas()
+    rows = rows.sort_values(["doc_id", *marks], kind="stable")
+    return (np.frombuffer(b"".join(rows["content"]), np.float32).reshape(-1, CONTENT_SIZE),
+            np.frombuffer(b"".join(rows["metadata"]), np.float32).reshape(-1, HASHED_VALUES + 3),
+            *(rows[mark].to_numpy(int) for mark in marks))
+
+
+def surest_documents(docs: DataFrame, usual: np.ndarray, weights: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``(teacher, quality, doc_id, logit)``: of all documents, those that each view is surest of.
+
+    Each task gives ``TAUGHT`` at most per view and class.
+    """
+    least = float(np.log(SURE / (1 - SURE)))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {(view, quality): pd.DataFrame({"doc_id": [], "logit": []}) for view in (0, 1) for quality in (0, 1)}
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                rows = batch[start:start + 1000]
+                content, metadata = _features(rows)
+                for view, features in enumerate((smoothed(content, usual), metadata)):
+                    logits = _logit(features, weights[view])
+                    for quality in (0, 1):
+                        found = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "logit": logits if quality else -logits})
+                        found = pd.concat([best[view, quality], found[found["logit"] >= least]])
+                        best[view, quality] = found.nlargest(TAUGHT, "logit")
+        for (view, quality), found in best.items():
+            yield found.assign(teacher=view, quality=quality)
+
+    return docs.select("doc_id", *VIEW_COLUMNS).filter("doc_id IS NOT NULL").mapInPandas(
+        search, "teacher int, quality int, doc_id bigint, logit double")
+
 
-    rows = sample.mapInPandas(features, "doc_id bigint, quality int, content binary, metadata binary").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    quality = rows["quality"].to_numpy(int)
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on labels (doc_id, quality) and on what the views teach each other about the other documents.
+
+    None if the labels don't show both classes.
+    """
+    marks = hashed_sample(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), SAMPLE_LABELLED)
+    content, metadata, quality = _collect_features(docs.join(F.broadcast(marks), "doc_id"), "quality")
     if min(np.sum(quality == 0), np.sum(quality == 1)) < 8:
         return None
-    content, metadata = (np.frombuffer(b"".join(rows[c]), np.float32).reshape(len(rows), -1)
-                         for c in ("content", "metadata"))
-    return co_train(content, metadata, quality)
+    training = CoTraining(content, metadata, quality)
+    taught = labels.select("doc_id")
+    for _ in range(ROUNDS):
+        found = surest_documents(docs, training.usual, training.fit()).checkpoint()
+        new = found.join(taught, "doc_id", "left_anti").dropDuplicates(["teacher", "doc_id"])
+        surest = [new.filter((F.col("teacher") == view) & (F.col("quality") == quality))
+                  .orderBy(F.desc("logit"), "doc_id").limit(TAUGHT) for view in (0, 1) for quality in (0, 1)]
+        chosen = reduce(DataFrame.union, surest).select("doc_id", "teacher", "quality").checkpoint()
+        content, metadata, teacher, quality = _collect_features(
+            docs.join(F.broadcast(chosen), "doc_id"), "teacher", "quality")
+        training.teach(teacher, content, metadata, quality)
+        taught = taught.union(chosen.select("doc_id"))
+    return training.model()
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
