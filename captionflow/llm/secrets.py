@@ -12,6 +12,7 @@ its size is bounded by the rules and not by the vocabulary of the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as sre
@@ -24,6 +25,8 @@ from captionflow.session import table_path
 
 # Literal alternatives followed through one expression before it is cut into separate conditions.
 _MAX_STRINGS = 64
+# Array elements that are combined one after the other.
+_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ KEY_RULES = (
                + "(?:" + _KEY_GAP + "[A-Za-z0-9+/=]{16,}+)*+"
                + "(?:" + _KEY_GAP + r"""[A-Za-z0-9+/=]++(?=["'`,; \t\r]*(?:[\n\\]|$)))?+)"""),
 )
-# Keys come first, since redaction goes rule by rule and other rules match pieces of a key.
+# Keys come first: where secrets overlap, the first rule names them, and other rules match pieces of a key.
 ALL_RULES = KEY_RULES + BASE_RULES + PREFIX_RULES
 
 
@@ -164,30 +167,66 @@ def _counts(match: Column, rule: SecretRule) -> Column:
     return F.length(F.regexp_extract(match, rule.pattern, rule.value_group)) >= rule.min_value
 
 
-def _pieces(text: Column, rule: SecretRule) -> tuple[Column, Column]:
-    """The text between matches (one more than matches), and the matches."""
-    return F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def secret_spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """Spans of a rule's secrets in code points: array of (start, order, kind, end), end exclusive."""
-    gaps, matches = _pieces(text, rule)
-    span_type = "array<struct<start:bigint,order:int,kind:string,end:bigint>>"
+def _before(values: Column, combine: Callable[[Column, Column], Column], start: Column | None = None,
+            levels: int = 2) -> Column:
+    """For each value the combination of ``start`` (or 0) and all values before it; 0 must be neutral.
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + piece["size"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        return F.struct(end.alias("at"),
-                        F.when(piece["counts"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-                        .cast(span_type).alias("spans"))
-
-    pieces = F.zip_with(gaps, matches, lambda gap, match: F.struct(
-        F.length(gap).cast("bigint").alias("gap"), F.coalesce(F.length(match), F.lit(0)).cast("bigint").alias("size"),
+    Appending to an array copies it.  So values are combined in blocks, and the
+    blocks' totals in blocks again: the work grows with the number of values.
+    """
+    zero = F.lit(0).cast("bigint")
+    start = zero if start is None else start
+    if not levels:
+        seen = F.aggregate(values, F.array(start), lambda seen, value: F.concat(
+            seen, F.array(combine(F.element_at(seen, -1), value))))
+        return F.slice(seen, F.lit(1), F.size(values))
+
+    def block_by_block(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
+        return F.flatten(F.zip_with(blocks, _before(totals, combine, start, levels - 1),
+                                    lambda block, at: _before(block, combine, at, 0)))
+
+    def blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), (F.size(values) / _BLOCK).cast("int"))
+        return F.transform(starts, lambda i: F.slice(values, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+    return _let(_let(values, blocks), block_by_block)
+
+
+def _pieces(text: Column, rule: SecretRule, length: Callable[[Column], Column]) -> Column:
+    """Per match the length of the text before it, its own length, and whether it counts; at last the text's end."""
+    gaps, matches = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    return F.zip_with(gaps, matches, lambda gap, match: F.struct(
+        length(gap).cast("bigint").alias("gap"), F.coalesce(length(match), F.lit(0)).cast("bigint").alias("size"),
         F.coalesce(_counts(match, rule), F.lit(False)).alias("counts")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(span_type).alias("spans"))
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+
+
+def secret_spans(text: Column, rules: tuple[SecretRule, ...], searched: list[Column],
+                 length: Callable[[Column], Column] = F.length) -> Column:
+    """Spans of all secrets, sorted: array of (start, order, kind, end), end exclusive, counted by ``length``.
+
+    ``searched`` tells for each rule whether to search the text at all.
+    """
+    none = F.array().cast("array<struct<gap:bigint,size:bigint,counts:boolean>>")
+    found = F.array(*(F.when(wanted, _pieces(text, rule, length)).otherwise(none)
+                      for rule, wanted in zip(rules, searched)))
+    kinds = F.array(*(F.lit(rule.kind) for rule in rules))
+
+    def spans(pieces: Column, order: Column) -> Column:
+        def span(piece: Column, at: Column) -> Column:
+            start = at + piece["gap"]
+            return F.when(piece["counts"], F.struct(
+                start.alias("start"), order.alias("order"), F.get(kinds, order).alias("kind"),
+                (start + piece["size"]).alias("end")))
+        sizes = F.transform(pieces, lambda piece: piece["gap"] + piece["size"])
+        return F.array_compact(F.zip_with(pieces, _before(sizes, Column.__add__), span))
+
+    return F.array_sort(F.flatten(F.transform(found, spans)))
 
 
 def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, id_col: str = "doc_id",
@@ -206,34 +245,60 @@ def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, id_
         by_id = candidates(trigram_index(docs, trigrams, id_col, text_col), queries, id_col)
         by_id = by_id.withColumnRenamed(id_col, "_candidate")
         found = docs.join(by_id, docs[id_col].eqNullSafe(by_id["_candidate"]), "left").drop("_candidate")
-    none = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint>>")
-    spans = []
-    for order, rule in enumerate(rules):
-        verify = F.rlike(F.col(text_col), F.lit(rule.pattern))
-        if f"_may_{rule.kind}" in queries:
-            verify = F.col(f"_may_{rule.kind}") & verify
-        spans.append(F.when(verify, secret_spans(F.col(text_col), rule, order)).otherwise(none))
-    return found.withColumn(out, F.array_sort(F.concat(*spans))).drop(*queries)
+    searched = []
+    for rule in rules:
+        matches = F.rlike(F.col(text_col), F.lit(rule.pattern))
+        may = f"_may_{rule.kind}"
+        searched.append(F.col(may) & matches if may in queries else matches)
+    return found.withColumn(out, secret_spans(F.col(text_col), rules, searched)).drop(*queries)
 
 
-def _without(text: Column, rule: SecretRule) -> Column:
-    gaps, matches = _pieces(text, rule)
-    return F.array_join(F.zip_with(gaps, matches, lambda gap, match: F.concat(
-        gap, F.when(_counts(match, rule), F.lit(f"[{rule.kind}]")).otherwise(F.coalesce(match, F.lit(""))))), "")
+def _regions(spans: Column) -> Column:
+    """Spans in order of their start, those that overlap made one: array of (start, end, kind).
+
+    The kind is that of the first rule among them.
+    """
+    def merged(spans: Column, firsts: Column) -> Column:
+        def region(first: Column, i: Column) -> Column:
+            size = F.coalesce(F.get(firsts, i + 1), F.size(spans)) - first
+            return _let(F.slice(spans, first + 1, size), lambda group: F.struct(
+                F.get(group, F.lit(0))["start"].alias("start"),
+                F.array_max(F.transform(group, lambda s: s["end"])).alias("end"),
+                F.array_min(F.transform(group, lambda s: F.struct(s["order"], s["kind"])))["kind"].alias("kind")))
+        return F.transform(firsts, region)
+
+    def firsts(spans: Column) -> Column:
+        ends = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return F.array_compact(F.transform(F.zip_with(spans, ends, lambda s, end: s["start"] >= end),
+                                           lambda new, i: F.when(new, i)))
+
+    return _let(spans, lambda spans: _let(firsts(spans), lambda first: merged(spans, first)))
 
 
 def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, text_col: str = "text",
            spans_col: str = "secrets") -> DataFrame:
-    """Replace each secret in ``text_col`` by its kind in brackets.
+    """Replace each secret in ``text_col`` by its kind in brackets; secrets that overlap are replaced as one.
 
-    ``spans_col`` holds what :func:`scan_secrets` found with these rules.  Each
-    rule takes a step of its own, since an expression that holds the rule
-    before it twice would double the work with every rule.
+    ``spans_col`` holds what :func:`scan_secrets` found with these rules.
+    Texts are cut by bytes, since reaching the n-th character of a text takes n
+    steps; so the spans of the kinds found are measured again, in bytes.
     """
-    for rule in rules:
-        found = F.array_contains(F.col(spans_col)["kind"], rule.kind)
-        docs = docs.withColumn(text_col, F.when(found, _without(F.col(text_col), rule)).otherwise(F.col(text_col)))
-    return docs
+    text = F.col(text_col)
+    held = [F.array_contains(F.col(spans_col)["kind"], rule.kind) for rule in rules]
+    spans = secret_spans(text, rules, held, F.octet_length)
+
+    def cut(data: Column, start: Column, end: Column) -> Column:
+        return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+    def cleaned(data: Column, regions: Column) -> Column:
+        def end_before(i: Column) -> Column:
+            return F.when(i > 0, F.get(regions, i - 1)["end"]).otherwise(F.lit(0).cast("bigint"))
+        kept = F.transform(regions, lambda r, i: F.concat(
+            cut(data, end_before(i), r["start"]), F.lit("["), r["kind"], F.lit("]")))
+        return F.concat(F.array_join(kept, ""), cut(data, end_before(F.size(regions)), F.octet_length(data)))
+
+    redacted = _let(text.cast("binary"), lambda data: _let(_regions(spans), lambda regions: cleaned(data, regions)))
+    return docs.withColumn(text_col, F.when(F.size(spans_col) > 0, redacted).otherwise(text))
 
 
 def _of_kinds(spans: Column, kinds: list[str]) -> Column:

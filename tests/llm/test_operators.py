@@ -82,7 +82,7 @@ def test_redaction_leaves_no_line_of_a_private_key(spark):
         f"before\n{begin}\n{body}\n{end}\nafter it": "before\n[private_key]\nafter it",
         f"before\n{begin}\n{body}\nafter it": "before\n[private_key]\nafter it",
         f"{begin}\n{fields}\n{body}\n\nafter it": "[private_key]\n\nafter it",
-        f'secret: "{begin}\\n' + "\\n".join(short) + f'\\n{end}\\n"': 'secret: "[private_key]\\n"',
+        f'secret: "{begin}\\n' + "\\n".join(short) + f'\\n{end}\\n"': '[private_key]\\n"',
         f'{{"key": "{begin}\\n' + "\\n".join(short) + '\\n"}': '{"key": "[private_key]\\n"}',
         "\n".join(f"-{line}" for line in (begin, *short, end)): "-[private_key]",
         f"{begin}\n{lines[0]}\nthen words\n{begin}\n{lines[1]}\n{end}": "[private_key]\nthen words\n[private_key]",
@@ -95,6 +95,40 @@ def test_redaction_leaves_no_line_of_a_private_key(spark):
     assert clean == dict(enumerate(texts.values()))
 
 
+def test_redaction_leaves_no_character_of_secrets_that_overlap(spark):
+    # Made-up credentials that begin inside each other.
+    parts = ["password=", "token: ", "AKIA" + "Z9" * 9, "AKIA" + "12345678" * 2, "0a" * 12, "ghp_" + "b1" * 20, "xoxb-",
+             "0123456789", "é", "😀", " ", "\n", "\ufeff", "word "]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(1000)]
+    texts += ["é token=" + "x" * 8 + "0" * 24, "AKIA" + "A" * 16 + "0a" * 12]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = secrets.redact(secrets.scan_secrets(docs)).collect()
+    overlapping = 0
+    for row in rows:
+        text = texts[row.doc_id]
+        expected, end = [], 0
+        for span in row.secrets:
+            if span.start >= end:
+                expected += [text[end:span.start], span]
+            else:
+                overlapping += 1
+                expected[-1] = min(expected[-1], span, key=lambda s: s.order)
+            end = max(end, span.end)
+        expected.append(text[end:])
+        assert row.text == "".join(e if isinstance(e, str) else f"[{e.kind}]" for e in expected)
+    assert overlapping > 100
+
+
+def test_secret_scan_of_a_text_with_very_many_matches(spark):
+    # Made-up keys, more than two levels of blocks hold.
+    count = 20_000
+    docs = spark.createDataFrame([(1, ("0a" * 12 + " é") * count)], "doc_id bigint, text string")
+    row = secrets.redact(secrets.scan_secrets(docs, secrets.BASE_RULES), secrets.BASE_RULES).first()
+    assert [(s.start, s.end) for s in row.secrets] == [(i * 26, i * 26 + 24) for i in range(count)]
+    assert row.text == "[hex] é" * count
+
+
 def _components(prints):
     group = {p: p for p in prints}
     for a in prints:
