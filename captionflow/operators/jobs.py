@@ -95,13 +95,13 @@ def job_progress(merged: DataFrame) -> DataFrame:
     return progress_columns(per_job)
 
 
-def progress_columns(per_job: DataFrame) -> DataFrame:
-    """``progress = floor(done / total * 100)`` in double precision, and the job status."""
+def progress_columns(per_job: DataFrame, *others: str) -> DataFrame:
+    """``progress = floor(done / total * 100)`` in double precision, the job status, and ``others`` as they are."""
     complete = F.col("done") == F.col("total")
     pct = F.when(complete, F.lit(100)).otherwise(
         F.floor(F.col("done").cast("double") / F.col("total").cast("double") * F.lit(100.0)))
     return per_job.select("job_id", "total", "done", pct.cast("int").alias("progress"),
-                          F.when(complete, F.lit("complete")).otherwise(F.lit("processing")).alias("status"))
+                          F.when(complete, F.lit("complete")).otherwise(F.lit("processing")).alias("status"), *others)
 
 
 def result_states(merged: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def results_page(merged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("finished_at").isNotNull()).alias("done"),
         F.array_sort(F.collect_list(entry)).alias("items"))
-    return progress_columns(per_job).join(per_job.select("job_id", "items"), "job_id")
+    return progress_columns(per_job, "items")
 
 
 def job_turnaround(merged: DataFrame, files: DataFrame) -> DataFrame:

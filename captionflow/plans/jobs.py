@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import safe_filename
 from ..operators import jobs as ops
 from ..session import table_path
+from ..sinks.tables import bucket_of, read_buckets, write_buckets
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,18 +182,27 @@ def write_registration(spark: SparkSession, files: DataFrame, out_dir: str) -> N
     ops.admit_jobs(files).filter("admitted").join(counts, "job_id").write.mode("overwrite").parquet(f"{out_dir}/jobs")
 
 
-def merge_results_into(spark: SparkSession, items: DataFrame, results: DataFrame, table_dir: str) -> str:
-    """Merge a batch of recorded results into the item table kept as snapshots under ``table_dir``.
+def merge_results_into(spark: SparkSession, items: DataFrame, results: DataFrame, table_dir: str) -> None:
+    """Merge a batch of recorded results into the item table kept in buckets of jobs under ``table_dir``.
 
     Per (job_id, ordinal) the earliest-timed result wins, so a recorded
     result is never replaced by a later one, and applying a batch twice or in
-    any order gives the same table.  Returns the new snapshot's path.
+    any order gives the same table.  Only buckets that hold a job of the batch,
+    or whose items differ from ``items``, are written.  Items may be added
+    between batches, but not removed.  :func:`~captionflow.sinks.tables.read_buckets`
+    reads the table.
     """
-    from ..sinks.tables import merge_snapshot
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        firsts = ops.first_results(rows.filter(F.col("finished_at").isNotNull()).select(
-            "job_id", "ordinal", "result", "finished_at")).drop("n_result_rows")
-        return ops.merge_results(items, firsts)
-
-    return merge_snapshot(spark, table_dir, results.select("job_id", "ordinal", "result", "finished_at"), reduce)
+    columns = ["job_id", "ordinal", "position", "filename"]
+
+    def state(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(bucket_of("job_id").alias("bucket")).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns)))
+
+    results = results.select(*ops.ITEM_KEY, "result", "finished_at")
+    held = read_buckets(spark, table_dir)
+    changed = state(items) if held is None else state(items).subtract(state(held))
+    touched = [r.bucket for r in changed.select("bucket").union(results.select(bucket_of("job_id"))).distinct().collect()]
+    known = read_buckets(spark, table_dir, touched)
+    if known is not None:
+        results = results.unionByName(known.select(results.columns))
+    merged = ops.merge_results(items.filter(bucket_of("job_id").isin(touched)), results.filter("finished_at IS NOT NULL"))
+    write_buckets(merged, table_dir, "job_id")

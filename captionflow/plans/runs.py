@@ -251,19 +251,15 @@ FROM (SELECT DISTINCT result FROM run_log WHERE result IS NOT NULL)
 def run_cache_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, the tasks that found their image in their worker's cache before submission."""
     t = _tasks(spark, base_dir)
-    cache = spark.read.parquet(table_path(base_dir, "image_cache")).select(
-        F.col("node").alias("worker"), "cache_key", "written_at")
+    # A task finds its image if the key's first entry on its worker is older.
+    cache = spark.read.parquet(table_path(base_dir, "image_cache")).groupBy(F.col("node").alias("worker"), "cache_key").agg(
+        F.min("written_at").alias("first_written"))
     iid = image_id(strip_text("url"))
-    keyed = t.withColumn("cache_key", F.when(iid != F.lit(""), F.concat(iid, F.lit(".jpg"))))
-    hits = (keyed.filter(F.col("worker").isNotNull() & F.col("cache_key").isNotNull())
-            .join(cache, ["worker", "cache_key"])
-            .filter(F.col("written_at") < F.col("submitted_at"))
-            .select("run_id", "ord").distinct()
-            .withColumn("_hit", F.lit(1)))
-    per_run = keyed.join(hits, ["run_id", "ord"], "left").groupBy("run_id").agg(
+    keyed = t.select("run_id", "worker", "submitted_at", F.when(iid != F.lit(""), F.concat(iid, F.lit(".jpg"))).alias("cache_key"))
+    per_run = keyed.join(cache, ["worker", "cache_key"], "left").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.count_if(F.col("worker").isNotNull()).alias("with_worker"),
-        F.count_if(F.col("_hit") == 1).alias("hits"))
+        F.count_if(F.col("first_written") < F.col("submitted_at")).alias("hits"))
     return per_run.withColumn(
         "hit_ratio", F.when(F.col("with_worker") != 0, F.col("hits") / F.col("with_worker")).cast("double"))
 

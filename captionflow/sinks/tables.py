@@ -1,13 +1,16 @@
-"""Table sinks: append-only keyed tables and reports."""
+"""Table sinks: append-only keyed tables, tables in buckets that are replaced one by one, and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import path_exists
 
+BUCKETS = 256
+
 
 def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
@@ -26,39 +29,46 @@ def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).parquet(path)
 
 
-def _versions(spark, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+def bucket_of(key: str) -> Column:
+    """The bucket of a key in tables written by :func:`write_buckets`."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _writes(spark: SparkSession, path: str) -> dict[int, list[str] | None]:
+    """Per write to the table its folders, or None if it was cut short; newest first."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = new_path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(folder) -> list[str]:
+        return [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
+
+    numbers = sorted((int(name[2:]) for name in names(root) if name.startswith("v=")), reverse=True)
+    found = {}
+    for number in numbers:
+        inside = names(new_path(root, f"v={number}"))
+        found[number] = inside if "_SUCCESS" in inside else None
+    return found
 
 
-def read_latest(spark, path: str):
-    """The newest complete snapshot of a table kept as ``path/v=<n>``; None if there is none."""
-    versions = _versions(spark, path)
-    return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
+def read_buckets(spark: SparkSession, path: str, buckets: Collection[int] | None = None) -> DataFrame | None:
+    """The rows of the given buckets, or of all, as the last complete writes left them; None if there are none."""
+    newest: dict[int, str] = {}
+    for number, folders in _writes(spark, path).items():
+        for name in folders or ():
+            if name.startswith("bucket="):
+                newest.setdefault(int(name[7:]), f"{path}/v={number}/{name}")
+    wanted = [folder for bucket, folder in sorted(newest.items()) if buckets is None or bucket in buckets]
+    return spark.read.option("basePath", path).parquet(*wanted).drop("v", "bucket") if wanted else None
 
 
-def merge_snapshot(spark, path: str, new_rows, reduce) -> str:
-    """Merge ``new_rows`` into the table at ``path`` and write the result as a new snapshot.
+def write_buckets(rows: DataFrame, path: str, key: str) -> None:
+    """Replace the buckets that ``rows`` belong to by these rows; the files of all other buckets stay as they are.
 
-    ``reduce`` turns the union of the current snapshot and the new rows into
-    the merged table; with a reduction that is a min or max per key, merging
-    is idempotent and independent of batch order.  Readers use
-    :func:`read_latest`; a failed merge leaves no marked snapshot behind, so
-    the previous one stays current.
+    Each write has a folder of its own, which counts once it is complete, so
+    readers never see half of it.  Replaced files stay too, for readers that
+    have begun with them.
     """
-    versions = _versions(spark, path)
-    current = spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
-    combined = new_rows if current is None else current.unionByName(new_rows, allowMissingColumns=True)
-    target = f"{path}/v={(versions[-1] + 1) if versions else 0}"
-    reduce(combined).write.mode("overwrite").parquet(target)
-    return target
+    number = max(_writes(rows.sparkSession, path), default=-1) + 1
+    (rows.withColumn("bucket", bucket_of(key)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{path}/v={number}"))

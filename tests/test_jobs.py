@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from captionflow.operators import jobs as ops
 from captionflow.plans.jobs import merge_results_into, write_registration
-from captionflow.sinks.tables import read_latest
+from captionflow.sinks.tables import bucket_of, read_buckets
 from captionflow.sources.uploads import read_upload_dirs
 
 
@@ -64,14 +64,40 @@ def test_merge_keeps_first_result_in_any_order_and_twice(spark, scratch):
     merge_results_into(spark, items, early, b)
     merge_results_into(spark, items, late, b)
     def rows(path):
-        return sorted(tuple(r) for r in read_latest(spark, path).select("job_id", "ordinal", "result").collect())
+        return sorted(tuple(r) for r in read_buckets(spark, path).select("job_id", "ordinal", "result").collect())
 
     assert rows(a) == rows(b) == [("j", 0, "a cat"), ("j", 1, "ERROR: Caption generation failed (OSError)"),
                                   ("k", 0, None)]
-    progress = {r.job_id: (r.done, r.total, r.status) for r in ops.job_progress(read_latest(spark, a)).collect()}
+    progress = {r.job_id: (r.done, r.total, r.status) for r in ops.job_progress(read_buckets(spark, a)).collect()}
     assert progress == {"j": (2, 2, "complete"), "k": (0, 1, "processing")}
 
 
+def test_merge_leaves_the_files_of_other_buckets(spark, scratch):
+    schema = "job_id string, ordinal int, position int, filename string"
+    names = [f"job{i}" for i in range(40)]
+    items = spark.createDataFrame([(job, i, i, "a.png") for job in names for i in range(2)], schema)
+    merge_results_into(spark, items, _results(spark, [("job1", 0, "a cat", 5)]), scratch)
+
+    def files():
+        return set(read_buckets(spark, scratch).inputFiles())
+
+    before = files()
+    assert len(before) == spark.createDataFrame([(job,) for job in names], "job_id string").select(
+        bucket_of("job_id")).distinct().count()
+    os.makedirs(os.path.join(scratch, "v=1", "bucket=3"))  # a merge that was cut short
+    merge_results_into(spark, items, _results(spark, [("job7", 1, "a dog", 6)]), scratch)
+    assert len(before - files()) == len(files() - before) == 1
+    before = files()
+    # A job registered later appears with the next merge, whatever jobs that one has results of.
+    more = items.union(spark.createDataFrame([("new", 0, 0, "b.png")], schema))
+    merge_results_into(spark, more, _results(spark, []), scratch)
+    assert len(files() - before) == 1
+    table = read_buckets(spark, scratch)
+    assert table.count() == 81
+    assert {(r.job_id, r.ordinal, r.result) for r in table.filter("result IS NOT NULL").collect()} == {
+        ("job1", 0, "a cat"), ("job7", 1, "a dog")}
+
+
 def test_progress_truncates_like_the_results_page(spark):
     per_job = spark.createDataFrame([("a", 3, 0), ("b", 3, 2), ("c", 100, 29), ("d", 3, 3), ("e", 100, 57)],
                                     "job_id string, total bigint, done bigint")
