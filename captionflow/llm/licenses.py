@@ -6,6 +6,9 @@ unknown if the family's probability is below a threshold that is calibrated on
 prose held out from training.  A proposal counts only if enough of one of the
 family's templates is found in the paragraph.
 
+Notices are read line by line and, where a paragraph has several lines, in
+runs of lines too, since most are wrapped.
+
 Short statements have too few words for that.  They are read by the licence's
 name or SPDX identifier, which decides the family by itself.  A paragraph that
 states a licence of none of the families is reported as unknown.
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ from captionflow.llm.sampling import hashed_sample
 from captionflow.session import table_path
 
 UNKNOWN = "unknown"
+# Notices are often wrapped.  Lines are also read this many together, which holds each template at 40 columns or more.
+WRAPPED_LINES = 6
 MIN_TEMPLATE_SHARE = 0.6
 # Documents whose paragraphs serve as examples of ordinary prose.
 PROSE_DOCUMENTS = 300
@@ -83,6 +89,8 @@ NEAR_MISSES = (
     "The book was released under a new title and copyright was renewed",
 )
 _WORDS = re.compile(r"\w+(?:\.\d+)*")
+# Indentation and comment marks before a line's text.
+_MARGIN = re.compile(r"^[\s#*/;%>-]+")
 # Repeats are bounded, so that time doesn't grow with the square of a line's length.
 # Per family its short names and identifiers, which count where a licence is stated, and what names it anywhere.
 NAMES = {
@@ -111,6 +119,10 @@ _OTHER_TITLE = re.compile(r"(?i:\b(?:zlib(?:/libpng)?|postgresql|artistic|ncsa|w
                           r"(?:Licen[sc]e|LICEN[SC]E)\b")
 _GRANT = re.compile(r"\bpermission is (?:hereby )?granted\b.{0,200}?\b(?:use|copy|modify|distribute)\b", re.I)
 
+# What every name, statement or grant above holds.
+_TELLING = re.compile(r"licen[cs]e|(?:released|distributed|available)\s+under|cc[ -]by|cc0|creative[ -]commons|public domain|"
+                      r"obtaining a copy|permission is", re.I)
+
 
 def features_of(paragraph: str) -> list[str]:
     """Words and pairs of neighbouring words."""
@@ -158,6 +170,14 @@ class LicenseModel:
             return UNKNOWN, float(1 - chances[best]), share
         return family, float(chances[best]), share
 
+    def may_tell(self, text: str) -> bool:
+        """Whether :meth:`licenses` can find anything; much faster than that, and False only if it finds nothing."""
+        if _TELLING.search(text):
+            return True
+        words = _WORDS.findall(text.lower())
+        fewest = min(len(pairs) for _, pairs in self.templates) * MIN_TEMPLATE_SHARE
+        return len(self.columns.keys() & set(map(" ".join, zip(words, words[1:])))) >= fewest
+
     def licenses(self, paragraph: str) -> list[tuple[str, float, float]]:
         """What :meth:`classify` gives, for each licence that the paragraph states; a name is certain."""
         family, chance, share = self.classify(paragraph)
@@ -208,24 +228,54 @@ def train_license_model(prose: list[str], seed: int = 42) -> LicenseModel:
     return LicenseModel(families, columns, weights, max(0.5, float(np.quantile(highest, 0.999))), pairs)
 
 
+def _has_letters(line: str) -> bool:
+    return any(map(str.isalpha, line))
+
+
+def licenses_of_text(text: str, model: LicenseModel) -> Iterator[tuple[int, str, float, float]]:
+    """``(line, family, probability, template_share)`` of each licence in a text, lines numbered from 0.
+
+    Each line is read by itself.  A paragraph of several lines, which ends at a
+    line without letters, is also read in runs of lines that overlap by half,
+    for what its lines don't tell one by one; such a licence is reported once,
+    at the first line of the run.
+    """
+    lines = text.split("\n")
+    for filled, group in groupby(range(len(lines)), lambda i: _has_letters(lines[i])):
+        if not filled:
+            continue
+        paragraph, told = list(group), set()
+        for i in paragraph:
+            for found in model.licenses(lines[i]):
+                told.add(found[0])
+                yield i, *found
+        if len(paragraph) == 1:
+            continue
+        step = WRAPPED_LINES // 2
+        for i in range(paragraph[0], max(paragraph[-1] + 1 - step, paragraph[0] + 1), step):
+            run = " ".join(_MARGIN.sub("", line) for line in lines[i:min(i + WRAPPED_LINES, paragraph[-1] + 1)])
+            for found in model.licenses(run) if model.may_tell(run) else ():
+                if found[0] not in told and (found[0] != UNKNOWN or not told):
+                    told.add(found[0])
+                    yield i, *found
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """``(doc_id, paragraph, family, probability, template_share)`` for each line that names a licence.
+    """``(doc_id, paragraph, family, probability, template_share)`` for each licence that a text names or grants.
 
-    ``paragraph`` is the line's number from 0.  A line that names licences of
-    several families has a row for each; the family of any other licence is
-    ``unknown``.  NULL and empty texts have none; repeated rows give repeated
-    results.
+    ``paragraph`` is the number, from 0, of the line where it stands or, if it
+    is wrapped, of the first line read with it.  Several families at one line
+    have a row each; the family of any other licence is ``unknown``.  NULL and
+    empty texts have none; repeated rows give repeated results.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family", pa.string()),
                         ("probability", pa.float64()), ("template_share", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for i, line in enumerate((text.as_py() or "").split("\n")):
-                    rows += [{"doc_id": doc_id, "paragraph": i, "family": family, "probability": probability,
-                              "template_share": share} for family, probability, share in model.licenses(line)]
+            rows = [dict(zip(schema.names, (doc_id, *found)))
+                    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for found in licenses_of_text(text.as_py() or "", model)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return docs.select("doc_id", "text").mapInArrow(

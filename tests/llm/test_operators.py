@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -296,6 +297,33 @@ def test_short_and_other_licences_are_found(spark):
     assert found == lines
 
 
+def test_wrapped_licences_are_found():
+    model = licenses.train_license_model(["Ordinary words about the weather and the sea.", "The cat sat on the table."] * 60)
+    notices = {
+        "apache": "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                  "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "bsd": "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice appear in all copies.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction.",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+               "Public License as published by the Free Software Foundation, either version 3 of the License.",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+               "not distributed with this file, You can obtain one at the address below.",
+    }
+    prose = ["The cat sat on the table and the weather was fine."] * 7
+    for family, notice in notices.items():
+        for width in (50, 80):
+            for mark in ("", "# ", " * "):
+                lines = [mark + line for line in textwrap.wrap(notice, width)]
+                for around in ([], prose):
+                    found = list(licenses.licenses_of_text("\n".join([*around, *lines, *around]), model))
+                    assert {f[1] for f in found} - {"unknown"} == {family}, (family, width, mark, len(around), found)
+    assert not list(licenses.licenses_of_text("\n".join(prose * 3), model))
+
+
 def test_quality_model_on_held_out_documents(spark, sf001, odd_docs):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     tested = F.col("doc_id") % 4 == 0
