@@ -231,3 +231,8 @@ def test_upload_failures_become_texts(spark):
                                   "job_id string, ordinal int, content binary")
     got = [r.result for r in caption_upload_items(items, fake_model).orderBy("ordinal").collect()]
     assert got == ["a cat; asleep", "ERROR: Caption generation failed (ValueError)", "ERROR: Empty image data received"]
+
+
+def test_a_url_is_stripped_once_per_row(spark):
+    plan = captioning.validate_urls(_rows(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1
