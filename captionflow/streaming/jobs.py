@@ -11,11 +11,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators import jobs as ops
 from ..session import path_exists, scratch_path, table_path
-from .core import BATCH_COL, BatchLog, run_stream, table_stream
+from .core import BATCH_COL, BatchLog, run_stream, state_on_disk, table_stream
 
-# Maps as state need this state store.
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # An item whose first result changed, and how many items of its job have one now.
 CHANGE_SCHEMA = "job_id string, ordinal int, result string, finished_at timestamp, done bigint"
 
@@ -83,14 +80,11 @@ class JobResultsStream:
         stream = table_stream(self.spark, self.source, self.max_files).select(
             "job_id", "ordinal", "result", F.unix_micros("finished_at").alias("finished_us"))
         known = stream.join(self.items.select(*ops.ITEM_KEY), list(ops.ITEM_KEY))
-        previous = self.spark.conf.get(STATE_STORE, None)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
-        try:
+        # Maps as state need this state store.
+        with state_on_disk(self.spark):
             changes = known.groupBy("job_id").transformWithStateInPandas(
                 FirstResults(), CHANGE_SCHEMA, "append", "none")
             return run_stream(changes, f"{self.out_dir}/checkpoint", self.changes.write, "append", timeout_s)
-        finally:
-            self.spark.conf.set(STATE_STORE, previous) if previous else self.spark.conf.unset(STATE_STORE)
 
     def _latest(self, key: list[str], *values: str) -> DataFrame:
         """Per key the values of the last micro-batch that changed it."""

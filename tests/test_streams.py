@@ -161,6 +161,8 @@ def test_live_counters_restart_equals_batch(spark, odd, scratch):
         _add_file(src, live, name)
     out = os.path.join(scratch, "out")
     RunCounterStream(spark, live, out, max_files_per_trigger=1).run()
+    with open(os.path.join(out, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()  # state on disk, not in the executors' memory
     for name in names[3:]:
         _add_file(src, live, name)
     job = RunCounterStream(spark, live, out, max_files_per_trigger=2)
