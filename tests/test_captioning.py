@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import glob
+import itertools
 import logging
 import os
 import sys
+import threading
 import time
 
 import pytest
@@ -208,6 +210,23 @@ def test_each_step_reads_only_its_part_of_the_cache(spark, scratch, monkeypatch)
         assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
+def test_steps_of_a_run_work_together(spark, scratch, monkeypatch):
+    caption_lines, met, calls = captioning.caption_lines, threading.Barrier(2), itertools.count()
+
+    def meeting(*args, **options):
+        if next(calls) < 2:
+            met.wait(60)
+        return caption_lines(*args, **options)
+
+    monkeypatch.setattr(captioning, "caption_lines", meeting)
+    manifest = spark.range(60).select(F.col("id").alias("ord"), F.format_string("http://h/p/%d.jpg", "id").alias("url"))
+    cache = os.path.join(scratch, "cache")
+    results = run_captioning(spark, manifest, cache, os.path.join(scratch, "run"), "r1", fake_transport, fake_model,
+                             lines_per_step=10)
+    assert sorted(r.ord for r in results.filter(F.col("result") == "a cat; asleep").collect()) == list(range(60))
+    assert read_cache(spark, cache).select("cache_key").distinct().count() == 60 == read_cache(spark, cache).count()
+
+
 def test_progress_is_logged_while_a_step_runs(spark, caplog):
     counter = spark.sparkContext.accumulator(0)
     images = spark.createDataFrame([(PNG_1X1,)] * 40, "content binary")
